@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.json import is_json_type, json_array, json_doc, json_smallest_key_list
-from rookery.operators.skew import salted_join
 from rookery.sources.workspace import checkpoint_root
 
 TITLED_URL = r"^(.*)/titled/([^/]+)$"
@@ -323,18 +322,23 @@ class Crawl:
         """(host, group_url, idx) of reached games whose two lower-cased players
         have a valid profile document on that host.
 
-        Checked once per game and host, not once per path.
+        Checked once per game and host, not once per path. Player names are
+        reduced to distinct (host, name) pairs before they meet the profiles,
+        so an account named in many games costs one lookup; the games of the
+        few names without a profile are then removed with an anti join.
         """
-        reached = self.group_paths().select("host", "group_url").distinct().join(self.games, "group_url")
-        names = reached.select(
+        reached = self.group_paths().select("host", "group_url").distinct().join(
+            self.games.select("group_url", "idx", "white", "black"), "group_url"
+        )
+        ends = reached.select(
             "host", "group_url", "idx",
-            profile_url(F.col("host"), F.lower("white.username")).alias("w_url"),
-            profile_url(F.col("host"), F.lower("black.username")).alias("b_url"),
+            F.explode(F.array(F.lower("white.username"), F.lower("black.username"))).alias("name"),
         )
-        known = self.profiles.select(F.col("url").alias("p_url")).distinct()
-        names = salted_join(names, known, "w_url", "p_url", "left_semi")
-        names = salted_join(names, known, "b_url", "p_url", "left_semi")
-        return names.select("host", "group_url", "idx")
+        names = ends.select("host", "name").distinct()
+        have = self.profiles.select(F.col("url").alias("p_url")).distinct()
+        unknown = names.join(have, profile_url(F.col("host"), F.col("name")) == F.col("p_url"), "left_anti")
+        failing = ends.join(unknown, ["host", "name"], "left_semi").select("host", "group_url", "idx")
+        return reached.select("host", "group_url", "idx").join(failing, ["host", "group_url", "idx"], "left_anti")
 
     def kept_game_paths(self) -> DataFrame:
         """Game paths whose two players have profiles; other paths drop whole."""

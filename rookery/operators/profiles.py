@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 REQUIRED_PROFILE_FIELDS = ("player_id", "username", "status", "country", "followers", "is_streamer", "joined")
 
 
-def followers_order(followers: str = "followers") -> Column:
-    """Ordering key where a null follower count ranks below every number."""
-    return F.struct(F.col(followers).isNotNull().alias("known"), F.col(followers).alias("n"))
+def followers_order(columns: list[str], followers: str = "followers", key: str = "player_id") -> Column:
+    """Ordering key: most followers first (null below every number), then the
+    other columns, each with null lowest, so ties resolve the same way whatever
+    order or batches the rows arrive in."""
+    rest = [F.col(c) for c in columns if c not in (followers, key)]
+    return F.struct(F.col(followers).isNotNull().alias("_known"), F.col(followers).alias("_n"), *rest)
 
 
 def dedupe_profiles(profiles: DataFrame, key: str = "player_id") -> DataFrame:
-    """One row per non-null key: a row with the most followers.
+    """One row per non-null key: the row with the most followers.
 
+    Ties on followers go to the greatest remaining row (see ``followers_order``).
     A grouped ``max_by`` keeps only the winning row per key in each partial
     aggregate, so a key fetched many times never gathers its rows in one task.
     """
     cols = profiles.columns
-    best = F.max_by(F.struct(*cols), followers_order())
+    best = F.max_by(F.struct(*cols), followers_order(cols, key=key))
     return (
         profiles.where(F.col(key).isNotNull())
         .groupBy(key)

@@ -19,7 +19,11 @@ from rookery.sources.workspace import list_dirs, work_dir
 _COLS = ", ".join(f.name for f in schemas.PLAYERS.fields)
 
 DEDUPE_PROFILES_SQL = f"""SELECT {_COLS} FROM (
-    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY followers DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY player_id
+        ORDER BY followers DESC NULLS LAST, username DESC NULLS LAST, title DESC NULLS LAST,
+                 status DESC NULLS LAST, country DESC NULLS LAST, is_streamer DESC NULLS LAST,
+                 joined DESC NULLS LAST) AS rn
     FROM players WHERE player_id IS NOT NULL)
 WHERE rn = 1"""
 
