@@ -483,3 +483,31 @@ def duplicate_game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+# --- Connectivity ---------------------------------------------------------------------------
+
+
+def player_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts connected by games in either direction.
+
+    One row per name with the smallest name of its component and the
+    component's size.
+    """
+    from rookery.operators.graph import connected_components
+
+    return connected_components(load_graph(spark, tables_dir).edges.select("src", "dst"))
+
+
+def busiest_white(edges: DataFrame) -> DataFrame:
+    """The name with the most games as White (ties: smallest name), as ``name``."""
+    counts = edges.where(F.col("src").isNotNull()).groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.desc("n"), F.asc("src")).limit(1).select(F.col("src").alias("name"))
+
+
+def opponent_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games apart from the busiest White account, over opponents of opponents."""
+    from rookery.operators.graph import hop_distance
+
+    edges = load_graph(spark, tables_dir).edges.select("src", "dst")
+    return hop_distance(edges, busiest_white(edges)).select("name", F.col("hops").cast("int"))
