@@ -1,8 +1,9 @@
-"""Approximate summaries: sketch-based distinct counts and quantiles.
+"""Approximate summaries: distinct counts, quantiles and frequent openings.
 
-Each runs as one grouped aggregation whose partial aggregates are small
-sketches (HyperLogLog++ registers, Greenwald-Khanna summaries), merged after
-the shuffle, so no group's values are ever gathered in one place.
+Sketches (HyperLogLog++ registers, Greenwald-Khanna summaries) are used where
+they are smaller than the data they summarise: partial aggregates are merged
+after the shuffle, so no group's values are ever gathered in one place. Where
+groups are small, an exact grouped count is both cheaper and exact.
 """
 
 from __future__ import annotations
@@ -13,19 +14,27 @@ from pyspark.sql import functions as F
 from rookery.operators.edges import side_appearances
 from rookery.plans.analyses import load_graph
 
-# Relative standard error of the distinct counts: 1% per account (a 5% bound
-# is five standard errors) and 0.5% for the global counts (a 2% bound is four).
-OPPONENT_RSD = 0.01
+# Relative standard error of the global distinct counts: 0.5%, so a 2% bound is
+# four standard errors.
 PLAYER_RSD = 0.005
 # Quantile summaries keep the rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct Black opponents per White account."""
+    """Number of distinct Black opponents per White account.
+
+    Counted exactly in two grouped steps: distinct (White, Black) pairs, then a
+    count per White name. Most accounts meet a handful of opponents, where one
+    hash collision in a HyperLogLog sketch already exceeds a 5% error, and a
+    1%-error sketch per account (about 12 KB) is larger than the pairs it would
+    summarise. Both steps combine map-side, so the busiest account's pairs are
+    spread over tasks by the pair key, not gathered in one.
+    """
     e = load_graph(spark, tables_dir).edges
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return e.groupBy(F.col("src").alias("id")).agg(F.approx_count_distinct("dst", OPPONENT_RSD).alias("opponents"))
+    pairs = e.select("src", "dst").distinct()
+    return pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("opponents"))
 
 
 def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
