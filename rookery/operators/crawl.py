@@ -346,8 +346,13 @@ class Crawl:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder, computing the rows once (cached meanwhile)."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def walk(responses: DataFrame, titles: DataFrame, materialize: bool = False) -> Crawl:

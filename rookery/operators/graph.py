@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.skew import hot_keys, salted_join
+from rookery.operators.skew import HOT_KEY as _HOT, hot_keys, salted_join
 from rookery.sources.workspace import checkpoint_root
 
 
@@ -59,11 +60,29 @@ def triplets(
     e = g.edges.select("src", "dst", *edge_columns).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     w = _prefixed(g.vertices.where(F.col("id").isNotNull()), "w_", cols)
     b = _prefixed(g.vertices.where(F.col("id").isNotNull()), "b_", cols)
-    with_white = salted_join(e, w, "src", "w_id", "inner", min_share=min_share).drop("w_id")
-    both = salted_join(with_white, b, "dst", "b_id", "inner", min_share=min_share).drop("b_id")
+    hot_src, hot_dst = end_hot_keys(e, min_share)
+    with_white = salted_join(e, w, "src", "w_id", "inner", hot=hot_src).drop("w_id")
+    both = salted_join(with_white, b, "dst", "b_id", "inner", hot=hot_dst).drop("b_id")
     return both
 
 
+def end_hot_keys(edges: DataFrame, min_share: float = 0.01) -> tuple[DataFrame, DataFrame]:
+    """Hot White names and hot Black names of the edges, found in one pass.
+
+    Each list holds the names of at least ``min_share`` of the edges, so at
+    most ``1 / min_share`` rows each. Checkpointed, so the joins that use them
+    do not rescan the edges.
+    """
+    ends = edges.select(
+        F.inline(F.array(F.struct(F.lit("src").alias("end"), F.col("src").alias(_HOT)),
+                         F.struct(F.lit("dst").alias("end"), F.col("dst").alias(_HOT))))
+    ).where(F.col(_HOT).isNotNull())
+    total = edges.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(2), F.ceil(total * F.lit(min_share)))
+    hot = _checkpoint(ends.groupBy("end", _HOT).count().where(F.col("count") >= threshold))
+    return (hot.where(F.col("end") == "src").select(_HOT), hot.where(F.col("end") == "dst").select(_HOT))
+
+
 def in_degrees(g: Graph) -> DataFrame:
     """Games played as Black per ``dst`` (null included): ``id, inDegree``."""
     return (
@@ -81,9 +100,48 @@ def out_degrees(g: Graph) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the shared checkpoint folder."""
+    """Write a DataFrame to the shared checkpoint folder and read it from there.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the action and again for the write.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+class RoundState:
+    """State of an iterative job whose round uses the previous round once:
+    each round cached, every ``every``-th round checkpointed to the shared
+    folder.
+
+    The plan of a round then reaches back at most ``every`` rounds, so a lost
+    executor costs at most that many rounds and planning time stays flat.
+    Jobs whose round reads the previous state several times (components,
+    breadth-first search) checkpoint every round instead, since their plans
+    would otherwise grow geometrically.
+    """
+
+    def __init__(self, every: int = 4):
+        self.every = every
+        self.rounds = 0
+        self._cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            return _checkpoint(df)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(cached)
+        return cached
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
 
 
 def page_rank(
@@ -119,25 +177,26 @@ def page_rank(
     weights = _checkpoint(weights)
     hot = _checkpoint(hot_keys(weights, "src", min_share))
 
+    state = RoundState()
     delta = ids.select("id", F.lit(reset).alias("delta"))
     parts = [delta]
-    rounds = 0
     active = delta.where(F.col("delta") > tol)
     while not active.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
+        if state.rounds >= max_rounds:
+            state.release()
             raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
         sent = salted_join(
             weights, active.withColumnRenamed("id", "a_id"), "src", "a_id", "inner", hot=hot
         ).select(F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m"))
-        delta = _checkpoint(sent.groupBy("id").agg(((1 - reset) * F.sum("m")).alias("delta")))
+        delta = state.keep(sent.groupBy("id").agg(((1 - reset) * F.sum("m")).alias("delta")))
         parts.append(delta)
         active = delta.where(F.col("delta") > tol)
 
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    rank = stacked.groupBy("id").agg(F.sum("delta").alias("rank"))
+    rank = _checkpoint(stacked.groupBy("id").agg(F.sum("delta").alias("rank")))
+    state.release()
     n_vertices = ids.select(F.count(F.lit(1))).scalar()
     total = rank.select(F.sum("rank")).scalar()
     return rank.select("id", (F.col("rank") * n_vertices / total).alias("pagerank"))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "_hot_key"
+HOT_KEY = "_hot_key"
+_HOT = HOT_KEY
 _SALT = "_salt"
 
 

@@ -1,9 +1,10 @@
 """Approximate summaries: distinct counts, quantiles and frequent openings.
 
-Sketches (HyperLogLog++ registers, Greenwald-Khanna summaries) are used where
-they are smaller than the data they summarise: partial aggregates are merged
-after the shuffle, so no group's values are ever gathered in one place. Where
-groups are small, an exact grouped count is both cheaper and exact.
+Quantiles use Greenwald-Khanna summaries: partial summaries are merged after
+the shuffle, so no group's values are ever gathered in one place. Distinct
+counts and frequent openings are counted exactly with grouped aggregates that
+combine map-side; on these tables that is cheaper than sketches at the
+precision the error bounds need, and exact counts meet every bound.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 from rookery.operators.edges import side_appearances
 from rookery.plans.analyses import load_graph
 
-# Relative standard error of the global distinct counts: 0.5%, so a 2% bound is
-# four standard errors.
-PLAYER_RSD = 0.005
 # Quantile summaries keep the rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -65,11 +63,21 @@ def approx_top_openings(spark: SparkSession, tables_dir: str, min_share: float =
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct accounts as White, as Black and overall, in one pass."""
+    """Distinct accounts as White, as Black and overall.
+
+    Counted exactly: names are reduced to one row each with the colours they
+    played (a grouped aggregate combined map-side), then counted. Measured on
+    the test tables this is faster than HyperLogLog++ at the precision the
+    2% bound needs (0.5% standard error means three 65,536-register sketches
+    per task), and it has no error.
+    """
     a = side_appearances(load_graph(spark, tables_dir).edges).where(F.col("name").isNotNull())
     white = F.col("side") == "white"
-    return a.agg(
-        F.approx_count_distinct(F.when(white, F.col("name")), PLAYER_RSD).alias("whites"),
-        F.approx_count_distinct(F.when(~white, F.col("name")), PLAYER_RSD).alias("blacks"),
-        F.approx_count_distinct("name", PLAYER_RSD).alias("players"),
+    per_name = a.groupBy("name").agg(
+        F.max(white.cast("int")).alias("w"), F.max((~white).cast("int")).alias("b")
+    )
+    return per_name.agg(
+        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("whites"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("blacks"),
+        F.count(F.lit(1)).alias("players"),
     )
