@@ -14,7 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.skew import HOT_KEY as _HOT, hot_keys, salted_join
+from rookery.operators.skew import HOT_KEY as _HOT, hot_keys, join_presalted, salt_rows, salted_join
+
+SALT_BUCKETS = 32
 from rookery.sources.workspace import checkpoint_root
 
 
@@ -176,6 +178,7 @@ def page_rank(
     weights = pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("out_n")).alias("weight"))
     weights = _checkpoint(weights)
     hot = _checkpoint(hot_keys(weights, "src", min_share))
+    salted = _checkpoint(salt_rows(weights, "src", hot, SALT_BUCKETS, ["dst"]))
 
     state = RoundState()
     delta = ids.select("id", F.lit(reset).alias("delta"))
@@ -185,8 +188,8 @@ def page_rank(
         if state.rounds >= max_rounds:
             state.release()
             raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
-        sent = salted_join(
-            weights, active.withColumnRenamed("id", "a_id"), "src", "a_id", "inner", hot=hot
+        sent = join_presalted(
+            salted, active.withColumnRenamed("id", "a_id"), "src", "a_id", hot, SALT_BUCKETS
         ).select(F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m"))
         delta = state.keep(sent.groupBy("id").agg(((1 - reset) * F.sum("m")).alias("delta")))
         parts.append(delta)

@@ -80,3 +80,14 @@ def salted_join(
     cond = (left[big_key] == right[small_key]) & (left[_SALT] == right["_salt_r"])
     out = left.join(right, cond, how)
     return out.drop(_SALT, "_salt_r")
+
+
+def join_presalted(
+    salted_big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: DataFrame, buckets: int = 32,
+    how: str = "inner",
+) -> DataFrame:
+    """The join of ``salted_join`` when the big side was already salted with
+    ``salt_rows`` (for instance once, before an iterative job reuses it)."""
+    right = replicate_rows(small, small_key, hot, buckets).withColumnRenamed(_SALT, "_salt_r")
+    cond = (salted_big[big_key] == right[small_key]) & (salted_big[_SALT] == right["_salt_r"])
+    return salted_big.join(right, cond, how).drop(_SALT, "_salt_r")
