@@ -141,10 +141,17 @@ def titled_listing(listing_docs: DataFrame) -> DataFrame:
     )
 
 
-def tournament_list_documents(latest: DataFrame) -> DataFrame:
-    """``{host}/player/{name}/tournaments`` documents: url, status, ok, items."""
+def tournament_list_documents(latest: DataFrame, list_key: str | None = None) -> DataFrame:
+    """``{host}/player/{name}/tournaments`` documents: url, status, ok, items.
+
+    The list is the one under the smallest key in byte order ('finished'
+    before 'in_progress' before 'registered'), or under ``list_key`` if given.
+    """
     docs = latest.where(F.col("url").endswith("/tournaments")).select("url", "status", "body")
-    items = json_smallest_key_list(json_doc("body"))
+    if list_key is None:
+        items = json_smallest_key_list(json_doc("body"))
+    else:
+        items = json_array(json_doc("body"), f"$['{list_key}']")
     return docs.select("url", "status", items.alias("items")).withColumn(
         "ok", (F.col("status") == 200) & F.col("items").isNotNull()
     )
@@ -355,7 +362,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def walk(responses: DataFrame, titles: DataFrame, materialize: bool = False) -> Crawl:
+def walk(responses: DataFrame, titles: DataFrame, materialize: bool = False, list_key: str | None = None) -> Crawl:
     """Plan every level of the crawl over the latest fetch of each url.
 
     With ``materialize`` each level's decoded documents are checkpointed to
@@ -369,7 +376,7 @@ def walk(responses: DataFrame, titles: DataFrame, materialize: bool = False) ->
     fetches = keep(latest.select("url", "status", "fetches"))
     listing_docs = keep(listing_documents(latest, titles))
     listing = titled_listing(listing_docs)
-    t_lists = keep(tournament_list_documents(latest))
+    t_lists = keep(tournament_list_documents(latest, list_key))
     t_links = player_tournaments(listing, t_lists)
     t_docs = keep(string_list_documents(latest, t_links.select(F.col("tournament_url").alias("url")), "rounds"))
     r_links = expand_links(t_docs, "tournament_url", "round_url")

@@ -56,8 +56,10 @@ def triplets(
     Vertex columns come out as ``w_<col>`` and ``b_<col>``. Both joins are
     salted on hot names, since one account can hold a large share of edges.
     """
-    vertex_columns = vertex_columns or [c for c in g.vertices.columns if c != "id"]
-    edge_columns = edge_columns or [c for c in g.edges.columns if c not in ("src", "dst")]
+    if vertex_columns is None:
+        vertex_columns = [c for c in g.vertices.columns if c != "id"]
+    if edge_columns is None:
+        edge_columns = [c for c in g.edges.columns if c not in ("src", "dst")]
     cols = ["id"] + [c for c in vertex_columns if c != "id"]
     e = g.edges.select("src", "dst", *edge_columns).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     w = _prefixed(g.vertices.where(F.col("id").isNotNull()), "w_", cols)

@@ -16,8 +16,14 @@ UNION ALL SELECT 'players', count(*), count(*), true FROM players"""
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two DataFrames with the same columns."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Multiset equality of two DataFrames with the same columns, in one shuffle.
+
+    Rows of ``a`` count +1 and rows of ``b`` -1; the tables are equal when
+    every distinct row sums to zero. Nulls group with nulls.
+    """
+    cols = a.columns
+    signed = a.select(*cols, F.lit(1).alias("_sign")).unionByName(b.select(*cols, F.lit(-1).alias("_sign")))
+    return signed.groupBy(*cols).agg(F.sum("_sign").alias("d")).where(F.col("d") != 0).isEmpty()
 
 
 def roundtrip(spark: SparkSession, matches: DataFrame, players: DataFrame, folder: str) -> DataFrame:

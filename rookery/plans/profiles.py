@@ -13,7 +13,7 @@ from rookery.operators.profiles import (
     refetch_changes,
     valid_profiles,
 )
-from rookery.sources.tables import TableSource, read_players
+from rookery.sources.tables import TableSource
 from rookery.sources.workspace import list_dirs, work_dir
 
 _COLS = ", ".join(f.name for f in schemas.PLAYERS.fields)
@@ -115,15 +115,10 @@ UPSERT_PLAYER_PROFILES_SQL = DEDUPE_PROFILES_SQL
 def upsert_player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the stored profile fetches into a fresh keyed profiles table.
 
-    Every file of the players table is one arriving batch; the table is then
-    read back as its current state.
+    The players table arrives as one batch (the merge gives the same table for
+    any split, see ``merge_profiles``); the table is then read back as its
+    current state.
     """
-    src = TableSource(spark, tables_dir)
     table_dir = work_dir(spark, "profiles-table")
-    for i, path in enumerate(sorted(src.players().inputFiles())):
-        merge_profiles(read_players(spark, path, fmt=_format_of(src.path("players"))), table_dir, i)
+    merge_profiles(TableSource(spark, tables_dir).players(), table_dir, 0)
     return read_profiles_table(spark, table_dir)
-
-
-def _format_of(path: str) -> str:
-    return "parquet" if path.rstrip("/").endswith(".parquet") else "json"

@@ -104,10 +104,14 @@ def game_graph_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Chart series ---------------------------------------------------------------------
 
 
+def without_cut_labels(series: DataFrame) -> DataFrame:
+    """Drops whole rows whose label ends in '-' (a name cut before a move list)."""
+    return series.where(~F.col("label").endswith("-"))
+
+
 def opening_series(q1: DataFrame) -> DataFrame:
     """Bar data: cleaned opening labels with counts; labels ending in '-' drop whole."""
-    s = q1.select(chart_label("eco").alias("label"), F.col("count").alias("value"))
-    return s.where(~F.col("label").endswith("-"))
+    return without_cut_labels(q1.select(chart_label("eco").alias("label"), F.col("count").alias("value")))
 
 
 def cohort_series(q4: DataFrame) -> DataFrame:
