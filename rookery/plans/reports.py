@@ -40,6 +40,7 @@ def run_reports(
     players_path: str,
     output_dir: str,
     sicilian_text: str = "Sicilian",
+    folders: set[str] | None = None,
 ) -> DataFrame:
     """Read games and profiles with declared schemas and write folders q1 to q7.
 
@@ -48,7 +49,8 @@ def run_reports(
     q6 PageRank, q7 outcome shares. Sorted results are written as one file in
     sort order; the unsorted q3, which grows with the games, is written in
     parallel. Each folder is replaced on a rerun. The two inputs are persisted
-    for the run and released afterwards. Returns one row per written file.
+    for the run and released afterwards. ``folders`` limits the run to some of
+    the results. Returns one row per written file.
     """
     matches = read_matches(spark, matches_path)
     players = read_players(spark, players_path)
@@ -57,18 +59,20 @@ def run_reports(
     g = Graph(vertices, edges)
     try:
         plan = [
-            ("q1", "sicilian_opening_counts", opening_counts(g, sicilian_text), "overwrite", True),
-            ("q2", "follower_ranking", follower_ranking_of(g), "overwrite", True),
-            ("q3", "country_matchups", country_matchups_of(g), "overwrite", False),
-            ("q4", "white_join_cohorts", white_cohorts(g), "overwrite", True),
-            ("q5", "black_game_ranking", ranked(in_degrees(g), "inDegree", "id"), "overwrite", True),
-            ("q5", "white_game_ranking", ranked(out_degrees(g), "outDegree", "id"), "append", True),
-            ("q6", "player_pagerank", player_importance(g), "overwrite", True),
-            ("q7", "outcome_shares", outcome_shares_of(g), "overwrite", True),
+            ("q1", "sicilian_opening_counts", lambda: opening_counts(g, sicilian_text), "overwrite", True),
+            ("q2", "follower_ranking", lambda: follower_ranking_of(g), "overwrite", True),
+            ("q3", "country_matchups", lambda: country_matchups_of(g), "overwrite", False),
+            ("q4", "white_join_cohorts", lambda: white_cohorts(g), "overwrite", True),
+            ("q5", "black_game_ranking", lambda: ranked(in_degrees(g), "inDegree", "id"), "overwrite", True),
+            ("q5", "white_game_ranking", lambda: ranked(out_degrees(g), "outDegree", "id"), "append", True),
+            ("q6", "player_pagerank", lambda: player_importance(g), "overwrite", True),
+            ("q7", "outcome_shares", lambda: outcome_shares_of(g), "overwrite", True),
         ]
         rows = []
-        for folder, content, df, mode, single in plan:
-            df = df.persist()
+        for folder, content, build, mode, single in plan:
+            if folders is not None and folder not in folders:
+                continue
+            df = build().persist()
             write_result(df, f"{output_dir}/{folder}", mode=mode, single_file=single)
             rows.append((folder, content, df.count()))
             df.unpersist()
@@ -175,10 +179,11 @@ UNION ALL SELECT 'outcomes', label, value FROM ({OUTCOME_PIE_SERIES_SQL})"""
 
 
 def report_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the report job, then build the chart series from its written results."""
+    """Write the opening, cohort and outcome results, then build the chart
+    series from the written files."""
     from rookery.sources.tables import TableSource
 
     src = TableSource(spark, tables_dir)
     out = work_dir(spark, "charts")
-    run_reports(spark, src.path("matches"), src.path("players"), out)
+    run_reports(spark, src.path("matches"), src.path("players"), out, folders={"q1", "q4", "q7"})
     return chart_series(spark, out)
