@@ -220,9 +220,17 @@ def group_documents(latest: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def group_games(docs: DataFrame) -> DataFrame:
-    """Typed games of the good groups: group_url, idx, white, black, eco, pgn."""
+    """Typed games of the good groups: group_url, idx, white, black, eco, pgn,
+    and the optional white_rating, black_rating and end_time (null when absent
+    or not an integer)."""
     rows = docs.where("ok").select(F.col("url").alias("group_url"), F.posexplode("items").alias("idx", "g"))
-    return rows.select("group_url", F.col("idx").cast("int"), *game_struct_columns(F.col("g")))
+    g = F.col("g")
+    optional = [
+        F.when(_is_integer(g, "$.white.rating"), F.variant_get(g, "$.white.rating", "bigint")).alias("white_rating"),
+        F.when(_is_integer(g, "$.black.rating"), F.variant_get(g, "$.black.rating", "bigint")).alias("black_rating"),
+        F.when(_is_integer(g, "$.end_time"), F.timestamp_seconds(F.variant_get(g, "$.end_time", "bigint"))).alias("end_time"),
+    ]
+    return rows.select("group_url", F.col("idx").cast("int"), *game_struct_columns(g), *optional)
 
 
 PROFILE_COLUMNS = ("player_id", "username", "title", "status", "country", "followers", "is_streamer", "joined")

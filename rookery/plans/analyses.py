@@ -7,7 +7,7 @@ query in DuckDB SQL, used by the tests as an independent statement of the result
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import DRAW_WORDS, join_year, utc_instant
@@ -511,3 +511,34 @@ def opponent_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     edges = load_graph(spark, tables_dir).edges.select("src", "dst")
     return hop_distance(edges, busiest_white(edges)).select("name", F.col("hops").cast("int"))
+
+
+
+# --- Openings over time ---------------------------------------------------------------------
+
+# The date tag of a game text: [Date "YYYY.MM.DD"].
+DATE_TAG = r'\[Date "([0-9]{4})\.([0-9]{2})\.[0-9]{2}"\]'
+
+_MONTH_SQL = (
+    f"CASE WHEN regexp_matches(pgn, '{DATE_TAG}') THEN regexp_extract(pgn, '{DATE_TAG}', 1)"
+    f" || '-' || regexp_extract(pgn, '{DATE_TAG}', 2) END"
+)
+
+OPENING_TRENDS_BY_MONTH_SQL = f"""WITH {EDGES_CTE}
+SELECT {_MONTH_SQL} AS month, eco, count(*) AS games
+FROM edges GROUP BY 1, 2"""
+
+
+def game_month(pgn: Column) -> Column:
+    """'YYYY-MM' from the game text's date tag; null when there is none."""
+    year = F.regexp_extract(pgn, DATE_TAG, 1)
+    month = F.regexp_extract(pgn, DATE_TAG, 2)
+    return F.when(year != "", F.concat(year, F.lit("-"), month))
+
+
+def opening_trends_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games per opening name per month of play (from the date tag), null
+    month for games without one; months ascending, commonest openings first."""
+    edges = load_graph(spark, tables_dir).edges
+    counts = edges.groupBy(game_month(F.col("pgn")).alias("month"), "eco").agg(F.count(F.lit(1)).alias("games"))
+    return counts.orderBy(F.asc_nulls_last("month"), F.desc("games"), F.asc_nulls_last("eco"))

@@ -251,3 +251,38 @@ def resume_crawl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl = walk(src.responses(), src.titles(), materialize=True)
     known = src.players().where(F.col("username").isNotNull()).select(F.lower("username").alias("name"))
     return resume_export(crawl, known, work_dir(spark, "dataset"))
+
+
+def rating_summary(games: DataFrame) -> DataFrame:
+    """Per lower-cased account: rated games, first and last rating by end time,
+    lowest and highest rating.
+
+    ``games`` are decoded group games, each counted once. Both sides are one
+    generator pass; ``min_by``/``max_by`` keep one candidate per account in each
+    partial aggregate, so a busy account never gathers its games in one task.
+    """
+    sides = F.array(
+        F.struct(F.lower("white.username").alias("name"), F.col("white_rating").alias("rating"), "end_time"),
+        F.struct(F.lower("black.username").alias("name"), F.col("black_rating").alias("rating"), "end_time"),
+    )
+    a = games.select(F.inline(sides)).where(F.col("rating").isNotNull())
+    timed = F.col("end_time").isNotNull()
+    order = F.struct(timed.alias("_t"), F.col("end_time"), F.col("rating"))
+    first_order = F.struct((~timed).alias("_t"), F.col("end_time"), F.col("rating"))
+    return a.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rated_games"),
+        F.min_by("rating", first_order).alias("first_rating"),
+        F.max_by("rating", order).alias("last_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )
+
+
+def player_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings of every account over the reached games of the crawl.
+
+    Each decoded game counts once, however many paths reach its group. Games
+    without an end time come after timed ones for the first rating and before
+    them for the last.
+    """
+    return rating_summary(load_crawl(spark, tables_dir).games)

@@ -54,6 +54,18 @@ def game_row(g):
     )
 
 
+def rating_row(g):
+    def num(x):
+        return x if is_int(x) else None
+
+    end = num(g.get("end_time"))
+    end = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=end) if end is not None else None
+    return (
+        (g["white"]["username"].lower(), num(g["white"].get("rating")), end),
+        (g["black"]["username"].lower(), num(g["black"].get("rating")), end),
+    )
+
+
 def decode_profile(status, body):
     if status != 200:
         return None
@@ -106,6 +118,7 @@ class Walk:
         self.rounds = self._links({t[6] for t in self.t_links}, "rounds")
         self.groups = self._links({u for v in self.rounds.values() for u in v}, "groups")
         self.games = {}
+        self.ratings = {}
         for url in {u for v in self.groups.values() for u in v}:
             r = self.latest.get(url)
             d = parse(r["body"]) if r and r["status"] == 200 else None
@@ -114,6 +127,7 @@ class Walk:
             self.doc_ok[url] = ok
             if ok:
                 self.games[url] = [game_row(g) for g in games]
+                self.ratings[url] = [rating_row(g) for g in games]
 
         self.profiles = {}
         for url, r in self.latest.items():

@@ -1,5 +1,7 @@
 """Crawl jobs against a plain-Python walk of the same stored documents."""
 
+import datetime as dt
+
 import pytest
 
 from rookery.plans import crawl as jobs
@@ -126,3 +128,21 @@ def test_titled_without_profile(spark, case):
         r = w.latest.get(url)
         want.add((host, title, name, "missing" if r is None else "http_error" if r["status"] != 200 else "invalid_body"))
     assert_same_rows(run(spark, jobs.titled_players_without_profile, folder), sorted(want))
+
+
+def test_rating_summary(spark, case):
+    folder, w = case
+    per = {}
+    for rows in w.ratings.values():
+        for game in rows:
+            for name, rating, end in game:
+                if rating is not None:
+                    per.setdefault(name, []).append((rating, end))
+    want = []
+    far = dt.datetime.max
+    for name, rs in per.items():
+        first = min(rs, key=lambda r: (r[1] is None, r[1] or far, r[0]))[0]
+        last = max(rs, key=lambda r: (r[1] is not None, r[1] or far, r[0]))[0]
+        vals = [r for r, _ in rs]
+        want.append((name, len(rs), first, last, min(vals), max(vals)))
+    assert_same_rows(run(spark, jobs.player_rating_summary, folder), want)
