@@ -117,6 +117,24 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def _partitioned_checkpoint(df: DataFrame, *keys: str) -> DataFrame:
+    """Checkpoint hash-partitioned by ``keys``, keeping that partitioning.
+
+    Joins on those keys then shuffle only their other side, which matters for
+    a table joined once per round. Adaptive execution would replace the
+    partitioning with an unknown one, so it is switched off for this one
+    checkpoint and restored afterwards.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _checkpoint(df.repartition(n, *keys))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 class RoundState:
     """State of an iterative job whose round uses the previous round once:
     each round cached, every ``every``-th round checkpointed to the shared
@@ -180,7 +198,7 @@ def page_rank(
     weights = pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("out_n")).alias("weight"))
     weights = _checkpoint(weights)
     hot = _checkpoint(hot_keys(weights, "src", min_share))
-    salted = _checkpoint(salt_rows(weights, "src", hot, SALT_BUCKETS, ["dst"]))
+    salted = _partitioned_checkpoint(salt_rows(weights, "src", hot, SALT_BUCKETS, ["dst"]), "src", "_salt")
 
     state = RoundState()
     delta = ids.select("id", F.lit(reset).alias("delta"))
