@@ -406,7 +406,7 @@ def quarantine_disagreeing_games(spark: SparkSession, tables_dir: str, folder: s
     """Write the games whose text and result words disagree to ``folder``; return the counts."""
     edges = load_graph(spark, tables_dir).edges
     checked = result_check(edges)
-    checked.where(F.col("check") == "disagree").drop("check").write.mode("overwrite").parquet(folder)
+    checked.where(F.col("check") == "disagree").drop("check").write.mode("errorifexists").parquet(folder)
     return checked.groupBy("check").agg(F.count(F.lit(1)).alias("games"))
 
 

@@ -151,7 +151,7 @@ def crawl_retry_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl = walk(src.responses(), src.titles(), materialize=True)
     frontier = retry_frontier(wanted_documents(crawl, src.titles()))
     out = work_dir(spark, "retry-frontier")
-    frontier.write.mode("overwrite").parquet(out)
+    frontier.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -211,7 +211,7 @@ def export_dataset(
     players = first_seen(top, crawl.profiles)
     write_profiles(players.select(*PROFILE_COLUMNS), f"{output_dir}/players")
     rejected = wanted_documents(crawl, titles).where(F.col("reason").isNotNull())
-    rejected.select("url", "stage", "reason").write.mode("overwrite").json(f"{output_dir}/rejected")
+    rejected.select("url", "stage", "reason").write.mode("errorifexists").json(f"{output_dir}/rejected")
     return top
 
 

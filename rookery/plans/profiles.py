@@ -14,7 +14,7 @@ from rookery.operators.profiles import (
     valid_profiles,
 )
 from rookery.sources.tables import TableSource
-from rookery.sources.workspace import list_dirs, work_dir
+from rookery.sources.workspace import list_dirs, work_dir, write_batch_once
 
 _COLS = ", ".join(f.name for f in schemas.PLAYERS.fields)
 
@@ -57,10 +57,10 @@ FROM players WHERE {" OR ".join(f"{f} IS NULL" for f in REQUIRED_PROFILE_FIELDS)
 
 def split_profiles(profiles: DataFrame, clean_dir: str, quarantine_dir: str) -> DataFrame:
     """Write good rows to ``clean_dir`` and bad rows with their reason to
-    ``quarantine_dir`` (Parquet, replaced); return the bad rows' ids and reasons."""
-    valid_profiles(profiles).write.mode("overwrite").parquet(clean_dir)
+    ``quarantine_dir`` (new Parquet folders); return the bad rows' ids and reasons."""
+    valid_profiles(profiles).write.mode("errorifexists").parquet(clean_dir)
     bad = invalid_profiles(profiles)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
+    bad.write.mode("errorifexists").parquet(quarantine_dir)
     return bad.select("player_id", "username", "reason")
 
 
@@ -83,15 +83,15 @@ def merge_profiles(batch: DataFrame, table_dir: str, batch_id: int) -> None:
 
     The table is keyed by ``player_id`` and keeps, per id, the fetch with the
     most followers. Rows with a null id are rejected. Each batch is stored under
-    its own id, replaced if the same batch is written again, so replaying a
-    batch changes nothing; ``read_profiles_table`` resolves the current row
+    its own id and written once: a replayed batch whose folder is already
+    committed is skipped, so replaying a batch changes nothing; ``read_profiles_table`` resolves the current row
     per id. Because "most followers wins" is associative and commutative, the
     result does not depend on how fetches were split into batches or their order.
     """
     if batch_id < 0:
         raise ValueError("batch_id must be non-negative")
     accepted = dedupe_profile_rows(batch.select(*[f.name for f in schemas.PLAYERS.fields]))
-    accepted.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:09d}")
+    write_batch_once(accepted, f"{table_dir}/batch={batch_id:09d}")
 
 
 def read_profiles_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def read_profiles_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def compact_profiles_table(spark: SparkSession, table_dir: str, target_dir: str) -> DataFrame:
     """Rewrite a profiles table as one batch (batch 0) under ``target_dir``."""
     current = read_profiles_table(spark, table_dir)
-    current.write.mode("overwrite").parquet(f"{target_dir}/batch={0:09d}")
+    current.write.mode("errorifexists").parquet(f"{target_dir}/batch={0:09d}")
     return read_profiles_table(spark, target_dir)
 
 

@@ -48,7 +48,8 @@ def run_reports(
     registration cohorts, q5 games as Black then (appended) games as White,
     q6 PageRank, q7 outcome shares. Sorted results are written as one file in
     sort order; the unsorted q3, which grows with the games, is written in
-    parallel. Each folder is replaced on a rerun. The two inputs are persisted
+    parallel. The folders must not exist yet: nothing is deleted, and a rerun
+    writes to a new ``output_dir`` with the same rows. The two inputs are persisted
     for the run and released afterwards. ``folders`` limits the run to some of
     the results. Returns one row per written file.
     """
@@ -59,14 +60,14 @@ def run_reports(
     g = Graph(vertices, edges)
     try:
         plan = [
-            ("q1", "sicilian_opening_counts", lambda: opening_counts(g, sicilian_text), "overwrite", True),
-            ("q2", "follower_ranking", lambda: follower_ranking_of(g), "overwrite", True),
-            ("q3", "country_matchups", lambda: country_matchups_of(g), "overwrite", False),
-            ("q4", "white_join_cohorts", lambda: white_cohorts(g), "overwrite", True),
-            ("q5", "black_game_ranking", lambda: ranked(in_degrees(g), "inDegree", "id"), "overwrite", True),
+            ("q1", "sicilian_opening_counts", lambda: opening_counts(g, sicilian_text), "errorifexists", True),
+            ("q2", "follower_ranking", lambda: follower_ranking_of(g), "errorifexists", True),
+            ("q3", "country_matchups", lambda: country_matchups_of(g), "errorifexists", False),
+            ("q4", "white_join_cohorts", lambda: white_cohorts(g), "errorifexists", True),
+            ("q5", "black_game_ranking", lambda: ranked(in_degrees(g), "inDegree", "id"), "errorifexists", True),
             ("q5", "white_game_ranking", lambda: ranked(out_degrees(g), "outDegree", "id"), "append", True),
-            ("q6", "player_pagerank", lambda: player_importance(g), "overwrite", True),
-            ("q7", "outcome_shares", lambda: outcome_shares_of(g), "overwrite", True),
+            ("q6", "player_pagerank", lambda: player_importance(g), "errorifexists", True),
+            ("q7", "outcome_shares", lambda: outcome_shares_of(g), "errorifexists", True),
         ]
         rows = []
         for folder, content, build, mode, single in plan:

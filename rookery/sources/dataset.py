@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rookery import schemas
 
 
-def write_games(games: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_games(games: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Games as JSON Lines: white, black, eco, pgn; an absent eco is omitted."""
     games.select(*[f.name for f in schemas.MATCHES.fields]).write.mode(mode).json(path)
 
 
-def write_profiles(profiles: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_profiles(profiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Profiles as JSON Lines with ``joined`` as whole epoch seconds."""
     cols = [F.unix_seconds("joined").alias("joined") if f.name == "joined" else F.col(f.name)
             for f in schemas.PLAYERS.fields]
@@ -21,6 +21,6 @@ def write_profiles(profiles: DataFrame, path: str, mode: str = "overwrite") -> N
 
 
 def write_dataset(games: DataFrame, profiles: DataFrame, games_path: str, profiles_path: str) -> None:
-    """Write both export files, replacing earlier ones."""
+    """Write both export files to new folders."""
     write_games(games, games_path)
     write_profiles(profiles, profiles_path)

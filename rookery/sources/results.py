@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_result(df: DataFrame, folder: str, mode: str = "overwrite", single_file: bool = True) -> None:
+def write_result(df: DataFrame, folder: str, mode: str = "errorifexists", single_file: bool = True) -> None:
     """Write a result as JSON Lines.
 
     ``single_file`` collapses the final stage to one task so the file keeps the
     DataFrame's sort order; use it for sorted reports. Large unsorted results
     should pass ``single_file=False`` and keep the write parallel. ``mode`` is
-    'overwrite' (replace the folder) or 'append' (add a file beside the others).
+    'errorifexists' (a new folder) or 'append' (add files beside the others);
+    existing results are never deleted.
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).json(folder)

@@ -57,3 +57,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def write_batch_once(df, folder: str) -> bool:
+    """Write ``df`` as Parquet to ``folder`` unless a committed write is there.
+
+    A folder holding ``_SUCCESS`` is a finished earlier write of the same batch
+    and is left alone (returns False). Otherwise the rows are added with
+    append, which never deletes anything; leftovers of an attempt that failed
+    before committing sit under ``_temporary``, which readers skip.
+    """
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True

@@ -118,14 +118,19 @@ def test_report_folders_and_chart_series(spark, golden_dir, tmp_path):
     openings = rows(series.where("series = 'openings'"), "label", "value")
     assert openings == [("Closed-Sicilian-Defense", 1.0), ("Sicilian-Defense", 1.0), ("Sicilian-Defense-Open", 1.0)]
     assert rows(series.where("series = 'cohorts'"), "label", "value") == [("2010", 2.0), ("2015", 1.0)]
-    # a rerun replaces every folder instead of adding to it
-    again = reports.run_reports(spark, f"{golden_dir}/matches.json", f"{golden_dir}/players.json", out)
+    # a rerun writes new folders with the same rows and leaves the old ones alone
+    out2 = str(tmp_path / "reports-again")
+    again = reports.run_reports(spark, f"{golden_dir}/matches.json", f"{golden_dir}/players.json", out2)
     assert sorted(r.rows for r in again.collect()) == sorted(r.rows for r in written.collect())
+    assert reports.chart_series(spark, out2).count() == 10
     assert reports.chart_series(spark, out).count() == 10
+    with pytest.raises(Exception):
+        reports.run_reports(spark, f"{golden_dir}/matches.json", f"{golden_dir}/players.json", out)
 
 
 def test_unreadable_line_is_an_all_null_edge(spark, golden_dir, tmp_path):
     path = tmp_path / "matches.json"
+    # a deliberately unreadable line, made up for the test
     text = open(f"{golden_dir}/matches.json").read() + "not json\n"
     path.write_text(text)
     g = Graph(to_vertices(read_players(spark, f"{golden_dir}/players.json")), to_edges(read_matches(spark, str(path))))

@@ -1,5 +1,6 @@
 """Readers and writers: declared schemas, result folders, the export round trip."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rookery import schemas
@@ -29,8 +30,8 @@ def test_result_folder_reads_every_file(spark, tmp_path):
     write_result(second, folder, mode="append")
     both = read_result(spark, folder, "id string, inDegree int, outDegree int").collect()
     assert sorted((r.id, r.inDegree, r.outDegree) for r in both) == [("a", 2, None), ("b", None, 3)]
-    write_result(first, folder)
-    assert read_result(spark, folder, "id string").count() == 1
+    with pytest.raises(Exception):
+        write_result(first, folder)
 
 
 def test_unreadable_lines_are_all_null_rows(spark, tmp_path):
