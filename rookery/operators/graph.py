@@ -14,7 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.skew import HOT_KEY as _HOT, hot_keys, join_presalted, salt_rows, salted_join
+from rookery.operators.skew import (
+    HOT_KEY as _HOT,
+    MAX_BROADCAST_ROWS,
+    counted_broadcast,
+    hot_keys,
+    join_presalted,
+    salt_rows,
+    salted_join,
+)
 
 SALT_BUCKETS = 32
 from rookery.sources.workspace import checkpoint_root
@@ -48,13 +56,16 @@ def triplets(
     vertex_columns: list[str] | None = None,
     edge_columns: list[str] | None = None,
     min_share: float = 0.01,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each edge with the vertex rows of its two ends (the motif w -[e]-> b).
 
     Exact string equality on ``src = w.id`` and ``dst = b.id``: edges to unknown
     or null ends drop, duplicate vertex rows multiply the edge, loops stay.
-    Vertex columns come out as ``w_<col>`` and ``b_<col>``. Both joins are
-    salted on hot names, since one account can hold a large share of edges.
+    Vertex columns come out as ``w_<col>`` and ``b_<col>``. The vertex rows
+    are counted: up to ``max_broadcast_rows`` they are broadcast, and the edges
+    are never shuffled; beyond that both joins shuffle, salted on hot names,
+    since one account can hold a large share of the edges.
     """
     if vertex_columns is None:
         vertex_columns = [c for c in g.vertices.columns if c != "id"]
@@ -62,8 +73,16 @@ def triplets(
         edge_columns = [c for c in g.edges.columns if c not in ("src", "dst")]
     cols = ["id"] + [c for c in vertex_columns if c != "id"]
     e = g.edges.select("src", "dst", *edge_columns).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    w = _prefixed(g.vertices.where(F.col("id").isNotNull()), "w_", cols)
-    b = _prefixed(g.vertices.where(F.col("id").isNotNull()), "b_", cols)
+    v = g.vertices.where(F.col("id").isNotNull()).select(*cols)
+    if counted_broadcast(v, max_broadcast_rows) is not None:
+        # Small enough to broadcast: the edges stay where they are, so a hot
+        # name costs nothing extra.
+        w = F.broadcast(_prefixed(v, "w_", cols))
+        b = F.broadcast(_prefixed(v, "b_", cols))
+        with_white = e.join(w, e["src"] == w["w_id"]).drop("w_id")
+        return with_white.join(b, with_white["dst"] == b["b_id"]).drop("b_id")
+    w = _prefixed(v, "w_", cols)
+    b = _prefixed(v, "b_", cols)
     hot_src, hot_dst = end_hot_keys(e, min_share)
     with_white = salted_join(e, w, "src", "w_id", "inner", hot=hot_src).drop("w_id")
     both = salted_join(with_white, b, "dst", "b_id", "inner", hot=hot_dst).drop("b_id")
@@ -172,6 +191,7 @@ def page_rank(
     tol: float = 0.05,
     max_rounds: int = 200,
     min_share: float = 0.01,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """PageRank run until no vertex's change exceeds ``tol``; ``id, pagerank``.
 
@@ -183,8 +203,10 @@ def page_rank(
     (1 - reset) * the sum received and is added to its rank. The run stops when
     nothing is sent, and ranks are scaled to sum to the number of vertices.
 
-    Parallel edges are collapsed into weights once and checkpointed; each round
-    joins only the active vertices (hot sources salted) and is checkpointed.
+    Parallel edges are collapsed into weights once, salted on hot sources and
+    checkpointed partitioned by source. Each round counts the active vertices:
+    up to ``max_broadcast_rows`` they are broadcast to the weights, beyond that
+    they are shuffled to the weights' partitioning (hot sources salted).
     """
     if not tol > 0:
         raise ValueError("tol must be positive")
@@ -204,16 +226,22 @@ def page_rank(
     delta = ids.select("id", F.lit(reset).alias("delta"))
     parts = [delta]
     active = delta.where(F.col("delta") > tol)
-    while not active.isEmpty():
+    n_active = active.count()
+    while n_active > 0:
         if state.rounds >= max_rounds:
             state.release()
             raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
-        sent = join_presalted(
-            salted, active.withColumnRenamed("id", "a_id"), "src", "a_id", hot, SALT_BUCKETS
-        ).select(F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m"))
+        senders = active.withColumnRenamed("id", "a_id")
+        if n_active <= max_broadcast_rows:
+            # few senders: broadcast them and read the weights in place
+            joined = salted.join(F.broadcast(senders), salted["src"] == senders["a_id"]).drop("_salt")
+        else:
+            joined = join_presalted(salted, senders, "src", "a_id", hot, SALT_BUCKETS)
+        sent = joined.select(F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m"))
         delta = state.keep(sent.groupBy("id").agg(((1 - reset) * F.sum("m")).alias("delta")))
         parts.append(delta)
         active = delta.where(F.col("delta") > tol)
+        n_active = active.count()
 
     stacked = parts[0]
     for p in parts[1:]:

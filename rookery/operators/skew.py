@@ -91,3 +91,14 @@ def join_presalted(
     right = replicate_rows(small, small_key, hot, buckets).withColumnRenamed(_SALT, "_salt_r")
     cond = (salted_big[big_key] == right[small_key]) & (salted_big[_SALT] == right["_salt_r"])
     return salted_big.join(right, cond, how).drop(_SALT, "_salt_r")
+
+
+# Largest number of rows a join side may have to be broadcast. A vertex row
+# is well under 200 bytes, so this keeps a broadcast table near 200 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def counted_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` marked for broadcast if its counted rows are at most ``max_rows``,
+    else None. The count is an action over ``df``; pass a small side only."""
+    return F.broadcast(df) if df.count() <= max_rows else None

@@ -207,3 +207,23 @@ def test_rejected_documents(crawl):
         (f"{B}/t/1/1/c", "group", "http_error"),
     }
     assert got == expected
+
+
+def test_no_games(spark, golden_dir, tmp_path):
+    empty = tmp_path / "matches.json"
+    empty.write_text("")
+    g = Graph(to_vertices(read_players(spark, f"{golden_dir}/players.json")), to_edges(read_matches(spark, str(empty))))
+    assert analyses.opening_counts(g).count() == 0
+    assert analyses.country_matchups_of(g).count() == 0
+    assert analyses.white_cohorts(g).count() == 0
+    assert analyses.outcome_shares_of(g).count() == 0
+    assert {round(r.pagerank, 9) for r in analyses.player_importance(g).collect()} == {1.0}
+
+
+def test_no_profiles(spark, golden_dir, tmp_path):
+    empty = tmp_path / "players.json"
+    empty.write_text("")
+    g = Graph(to_vertices(read_players(spark, str(empty))), to_edges(read_matches(spark, f"{golden_dir}/matches.json")))
+    assert triplets(g).count() == 0
+    assert analyses.player_importance(g).count() == 0
+    assert analyses.follower_ranking_of(g).count() == 0

@@ -137,3 +137,22 @@ def test_follower_quantiles_within_bound(spark, folder):
             ranks = [i + 1 for i, x in enumerate(values) if x == est]
             assert ranks and min(abs(rk - target) for rk in ranks) <= tol
         assert got[country].n == n
+
+
+def test_triplets_same_with_and_without_broadcast(spark, tables):
+    from rookery.operators.graph import triplets
+
+    g = analyses.load_graph(spark, tables)
+    cols = ["country", "followers"]
+    broadcast = triplets(g, cols, ["eco"]).collect()
+    salted = triplets(g, cols, ["eco"], max_broadcast_rows=0).collect()
+    assert_same_rows(salted, broadcast)
+
+
+def test_pagerank_same_with_and_without_broadcast(spark, tables):
+    from rookery.operators.graph import page_rank
+
+    g = analyses.load_graph(spark, tables)
+    a = {r.id: round(r.pagerank, 9) for r in page_rank(g).collect()}
+    b = {r.id: round(r.pagerank, 9) for r in page_rank(g, max_broadcast_rows=0, min_share=0.001).collect()}
+    assert a == b
