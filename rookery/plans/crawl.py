@@ -286,3 +286,177 @@ def player_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     them for the last.
     """
     return rating_summary(load_crawl(spark, tables_dir).games)
+
+
+# --- Reference SQL ---------------------------------------------------------------------
+#
+# DuckDB statements of what the crawl jobs return, over views ``responses`` and
+# ``titles``. Bodies are parsed with try(json(...)), so text that is not JSON
+# becomes null; types are read with json_type (VARCHAR, BIGINT/UBIGINT for
+# integers, BOOLEAN, OBJECT, ARRAY, NULL).
+
+
+def _sql_items(source: str, key_cols: str) -> str:
+    """Rows (key_cols, i, e) for each element of the ``lst`` array of ``source``."""
+    return f"""SELECT {key_cols}, i, json_extract(lst, CAST(i AS BIGINT)) AS e FROM (
+        SELECT {key_cols}, lst, unnest(range(CAST(json_array_length(lst) AS BIGINT))) AS i
+        FROM {source} WHERE ok)"""
+
+
+def _sql_string_list(name: str, parent: str, field: str) -> str:
+    return f"""{name}_docs AS (
+    SELECT w.url, d.status,
+           CASE WHEN d.status = 200 AND json_type(d.j, '$.{field}') = 'ARRAY' THEN json_extract(d.j, '$.{field}') END AS lst
+    FROM (SELECT DISTINCT url FROM {parent}) w LEFT JOIN docs d ON d.url = w.url),
+{name}_ok AS (
+    SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
+           lambda x: json_type(x) <> 'VARCHAR')) = 0, false) AS ok FROM {name}_docs)"""
+
+
+_GAME_OK_SQL = """(coalesce(json_type(g, '$.white.username') = 'VARCHAR' AND json_type(g, '$.white.result') = 'VARCHAR'
+      AND json_type(g, '$.black.username') = 'VARCHAR' AND json_type(g, '$.black.result') = 'VARCHAR'
+      AND json_type(g, '$.pgn') = 'VARCHAR', false)
+      AND coalesce(json_type(g, '$.eco') IN ('VARCHAR', 'NULL'), true))"""
+
+_GAME_COLS_SQL = """{'username': json_extract_string(g, '$.white.username'), 'result': json_extract_string(g, '$.white.result')} AS white,
+       {'username': json_extract_string(g, '$.black.username'), 'result': json_extract_string(g, '$.black.result')} AS black,
+       json_extract_string(g, '$.eco') AS eco, json_extract_string(g, '$.pgn') AS pgn"""
+
+_PROFILE_OK_SQL = """status = 200 AND json_type(j) = 'OBJECT'
+      AND json_type(j, '$.player_id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.username') = 'VARCHAR'
+      AND json_type(j, '$.status') = 'VARCHAR' AND json_type(j, '$.country') = 'VARCHAR'
+      AND json_type(j, '$.followers') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.is_streamer') = 'BOOLEAN'
+      AND json_type(j, '$.joined') IN ('BIGINT', 'UBIGINT')
+      AND coalesce(json_type(j, '$.title') IN ('VARCHAR', 'NULL'), true)"""
+
+_PROFILE_COLS_SQL = """url, CAST(json_extract(j, '$.player_id') AS BIGINT) AS player_id,
+       json_extract_string(j, '$.username') AS username, json_extract_string(j, '$.title') AS title,
+       json_extract_string(j, '$.status') AS status, json_extract_string(j, '$.country') AS country,
+       CAST(json_extract(j, '$.followers') AS BIGINT) AS followers,
+       CAST(json_extract(j, '$.is_streamer') AS BOOLEAN) AS is_streamer,
+       to_timestamp(CAST(json_extract(j, '$.joined') AS BIGINT)) AS joined"""
+
+DOCS_CTES = f"""latest AS (
+    SELECT url, arg_max(status, fetched_at) AS status, arg_max(body, fetched_at) AS body FROM responses GROUP BY url),
+docs AS (SELECT url, status, try(json(body)) AS j FROM latest),
+profiles AS (
+    SELECT regexp_extract(url, '^(.*)/player/([^/]+)$', 1) AS host, {_PROFILE_COLS_SQL}
+    FROM docs WHERE regexp_matches(url, '^(.*)/player/([^/]+)$') AND {_PROFILE_OK_SQL})"""
+
+CRAWL_CTES = f"""{DOCS_CTES},
+listing_docs AS (
+    SELECT d.url, regexp_extract(d.url, '^(.*)/titled/([^/]+)$', 1) AS host, t.title, t.seq, d.status,
+           CASE WHEN d.status = 200 AND json_type(d.j) = 'OBJECT'
+                THEN json_extract(d.j, '$."' || list_min(json_keys(d.j)) || '"') END AS raw
+    FROM docs d JOIN titles t ON regexp_extract(d.url, '^(.*)/titled/([^/]+)$', 2) = t.title
+    WHERE regexp_matches(d.url, '^(.*)/titled/([^/]+)$')),
+listing_ok AS (
+    SELECT *, CASE WHEN json_type(raw) = 'ARRAY' THEN raw END AS lst, coalesce(json_type(raw) = 'ARRAY', false) AS ok
+    FROM listing_docs),
+listing AS (
+    SELECT host, title, seq, json_extract_string(e, '$') AS username, CAST(i AS INTEGER) AS idx
+    FROM ({_sql_items('listing_ok', 'host, title, seq')}) WHERE json_type(e) = 'VARCHAR'),
+tlist_docs AS (
+    SELECT url, status,
+           CASE WHEN status = 200 AND json_type(j) = 'OBJECT' THEN json_extract(j, '$."' || list_min(json_keys(j)) || '"') END AS raw
+    FROM docs WHERE suffix(url, '/tournaments')),
+tlist_ok AS (
+    SELECT *, CASE WHEN json_type(raw) = 'ARRAY' THEN raw END AS lst, coalesce(json_type(raw) = 'ARRAY', false) AS ok
+    FROM tlist_docs),
+tlist_items AS ({_sql_items('tlist_ok', 'url')}),
+t_links AS (
+    SELECT l.host, l.title, l.seq, l.username, l.idx AS player_idx, CAST(ti.i AS INTEGER) AS idx,
+           json_extract_string(ti.e, '$."@id"') AS tournament_url
+    FROM listing l JOIN tlist_items ti ON ti.url = l.host || '/player/' || l.username || '/tournaments'
+    WHERE json_type(ti.e, '$."@id"') = 'VARCHAR'),
+tour_src AS (SELECT tournament_url AS url FROM t_links),
+{_sql_string_list('tour', 'tour_src', 'rounds')},
+r_links AS (
+    SELECT url AS tournament_url, CAST(i AS INTEGER) AS idx, json_extract_string(e, '$') AS round_url
+    FROM ({_sql_items('tour_ok', 'url')})),
+round_src AS (SELECT round_url AS url FROM r_links),
+{_sql_string_list('round', 'round_src', 'groups')},
+g_links AS (
+    SELECT url AS round_url, CAST(i AS INTEGER) AS idx, json_extract_string(e, '$') AS group_url
+    FROM ({_sql_items('round_ok', 'url')})),
+grp_docs AS (
+    SELECT w.url, d.status,
+           CASE WHEN d.status = 200 AND json_type(d.j, '$.games') = 'ARRAY' THEN json_extract(d.j, '$.games') END AS lst
+    FROM (SELECT DISTINCT group_url AS url FROM g_links) w LEFT JOIN docs d ON d.url = w.url),
+grp_ok AS (
+    SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
+           lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs),
+games AS (
+    SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}
+    FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))),
+group_paths AS (
+    SELECT t.host, t.title, g.group_url, [CAST(t.seq - 1 AS INTEGER), t.player_idx, t.idx, r.idx, g.idx] AS prefix
+    FROM t_links t JOIN r_links r ON r.tournament_url = t.tournament_url JOIN g_links g ON g.round_url = r.round_url),
+game_paths AS (
+    SELECT p.host, p.title, p.group_url, gm.idx, list_append(p.prefix, gm.idx) AS pos, gm.white, gm.black, gm.eco, gm.pgn
+    FROM group_paths p JOIN games gm ON gm.group_url = p.group_url),
+kept AS (
+    SELECT * FROM game_paths gp
+    WHERE EXISTS (SELECT 1 FROM profiles p WHERE p.url = gp.host || '/player/' || lower(gp.white.username))
+      AND EXISTS (SELECT 1 FROM profiles p WHERE p.url = gp.host || '/player/' || lower(gp.black.username))),
+first_paths AS (
+    SELECT host, group_url, idx, min(pos) AS pos, any_value(white) AS white, any_value(black) AS black,
+           any_value(eco) AS eco, any_value(pgn) AS pgn
+    FROM game_paths GROUP BY host, group_url, idx)"""
+
+TITLED_PLAYER_LISTING_SQL = f"WITH {CRAWL_CTES}\nSELECT host, title, seq, username, idx FROM listing"
+PLAYER_TOURNAMENT_LINKS_SQL = f"WITH {CRAWL_CTES}\nSELECT host, title, username, player_idx, idx, tournament_url FROM t_links"
+TOURNAMENT_ROUND_LINKS_SQL = f"WITH {CRAWL_CTES}\nSELECT tournament_url, idx, round_url FROM r_links"
+ROUND_GROUP_LINKS_SQL = f"WITH {CRAWL_CTES}\nSELECT round_url, idx, group_url FROM g_links"
+GROUP_GAMES_DECODE_SQL = f"WITH {CRAWL_CTES}\nSELECT group_url, idx, white, black, eco, pgn FROM games"
+PROFILE_DECODE_SQL = f"""WITH {DOCS_CTES}
+SELECT url, player_id, username, title, status, country, followers, is_streamer, joined FROM profiles"""
+CRAWL_GAME_PATHS_SQL = f"WITH {CRAWL_CTES}\nSELECT host, pos, white, black, eco, pgn FROM game_paths"
+CRAWL_GAME_PATHS_DEDUP_SQL = f"WITH {CRAWL_CTES}\nSELECT host, group_url, pos, white, black, eco, pgn FROM first_paths"
+GAMES_WITH_KNOWN_PLAYERS_SQL = f"WITH {CRAWL_CTES}\nSELECT host, pos, white, black, eco, pgn FROM kept"
+GAMES_UNTIL_MISSING_PROFILE_SQL = f"""WITH {CRAWL_CTES},
+stops AS (
+    SELECT host, min(pos) AS stop_pos FROM game_paths gp
+    WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.host = gp.host AND k.pos = gp.pos) GROUP BY host)
+SELECT gp.host, gp.pos, gp.white, gp.black, gp.eco, gp.pgn
+FROM game_paths gp LEFT JOIN stops s ON s.host = gp.host
+WHERE s.stop_pos IS NULL OR gp.pos < s.stop_pos"""
+CRAWL_FANOUT_COUNTS_SQL = f"""WITH {CRAWL_CTES}
+SELECT group_url, idx, count(*) AS paths, count(DISTINCT title) AS titles, min(pos) AS first_pos
+FROM game_paths GROUP BY group_url, idx"""
+FIRST_GAMES_IN_CRAWL_ORDER_SQL = f"""WITH {CRAWL_CTES}
+SELECT host, pos, white, black, eco, pgn FROM kept ORDER BY pos, host LIMIT 100"""
+CRAWL_DATASET_EXPORT_SQL = f"""WITH {CRAWL_CTES}
+SELECT host, white, black, eco, pgn, pos FROM kept ORDER BY pos, host LIMIT 100"""
+CRAWL_DATASET_EXPORT_DEDUP_SQL = f"""WITH {CRAWL_CTES}
+SELECT host, group_url, pos, white, black, eco, pgn FROM first_paths fp
+WHERE EXISTS (SELECT 1 FROM profiles p WHERE p.url = fp.host || '/player/' || lower(fp.white.username))
+  AND EXISTS (SELECT 1 FROM profiles p WHERE p.url = fp.host || '/player/' || lower(fp.black.username))
+ORDER BY pos, host LIMIT 100"""
+TITLED_PLAYERS_WITHOUT_PROFILE_SQL = f"""WITH {CRAWL_CTES}
+SELECT DISTINCT l.host, l.title, l.username,
+       CASE WHEN d.url IS NULL THEN 'missing' WHEN d.status <> 200 THEN 'http_error' ELSE 'invalid_body' END AS reason
+FROM listing l LEFT JOIN docs d ON d.url = l.host || '/player/' || lower(l.username)
+WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.url = l.host || '/player/' || lower(l.username))"""
+FIRST_SEEN_PROFILES_SQL = f"""WITH {CRAWL_CTES},
+sides AS (
+    SELECT host, lower(white.username) AS name, pos, 0 AS side_rank FROM kept
+    UNION ALL SELECT host, lower(black.username), pos, 1 FROM kept),
+firsts AS (
+    SELECT host, name, arg_min(pos, [pos, [side_rank]]) AS first_pos, arg_min(side_rank, [pos, [side_rank]]) AS side_rank
+    FROM sides GROUP BY host, name)
+SELECT f.host, f.name, f.first_pos, CASE WHEN f.side_rank = 0 THEN 'white' ELSE 'black' END AS side,
+       p.player_id, p.username, p.title, p.status, p.country, p.followers, p.is_streamer, p.joined
+FROM firsts f JOIN profiles p ON p.url = f.host || '/player/' || f.name"""
+
+STREAMING_GROUP_DECODE_SQL = f"""WITH {DOCS_CTES},
+grp_docs AS (
+    SELECT url, status,
+           CASE WHEN status = 200 AND json_type(j, '$.games') = 'ARRAY' THEN json_extract(j, '$.games') END AS lst
+    FROM docs),
+grp_ok AS (
+    SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
+           lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs)
+SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}
+FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))"""
+STREAMING_PROFILE_INGEST_SQL = PROFILE_DECODE_SQL
