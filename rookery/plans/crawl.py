@@ -387,7 +387,13 @@ grp_ok AS (
     SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
            lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs),
 games AS (
-    SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}
+    SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL},
+           CASE WHEN json_type(g, '$.white.rating') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(g, '$.white.rating') AS BIGINT) END AS white_rating,
+           CASE WHEN json_type(g, '$.black.rating') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(g, '$.black.rating') AS BIGINT) END AS black_rating,
+           CASE WHEN json_type(g, '$.end_time') IN ('BIGINT', 'UBIGINT')
+                THEN to_timestamp(CAST(json_extract(g, '$.end_time') AS BIGINT)) END AS end_time
     FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))),
 group_paths AS (
     SELECT t.host, t.title, g.group_url, [CAST(t.seq - 1 AS INTEGER), t.player_idx, t.idx, r.idx, g.idx] AS prefix
@@ -460,3 +466,63 @@ grp_ok AS (
 SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}
 FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))"""
 STREAMING_PROFILE_INGEST_SQL = PROFILE_DECODE_SQL
+
+WANTED_CTES = f"""{CRAWL_CTES},
+hosts AS (
+    SELECT DISTINCT regexp_extract(d.url, '^(.*)/titled/([^/]+)$', 1) AS host
+    FROM latest d JOIN titles t ON regexp_extract(d.url, '^(.*)/titled/([^/]+)$', 2) = t.title
+    WHERE regexp_matches(d.url, '^(.*)/titled/([^/]+)$')),
+listing_urls AS (SELECT h.host || '/titled/' || t.title AS url FROM hosts h, titles t),
+wanted_all AS (
+    SELECT u.url, 'titled' AS stage, 1 AS stage_order, coalesce(lo.ok, false) AS ok
+    FROM listing_urls u LEFT JOIN listing_ok lo ON lo.url = u.url
+    UNION ALL
+    SELECT u.url, 'tournaments', 2, coalesce(tl.ok, false)
+    FROM (SELECT DISTINCT host || '/player/' || username || '/tournaments' AS url FROM listing) u
+    LEFT JOIN tlist_ok tl ON tl.url = u.url
+    UNION ALL SELECT url, 'tournament', 3, ok FROM tour_ok
+    UNION ALL SELECT url, 'round', 4, ok FROM round_ok
+    UNION ALL SELECT url, 'group', 5, ok FROM grp_ok
+    UNION ALL
+    SELECT u.url, 'profile', 6, EXISTS (SELECT 1 FROM profiles p WHERE p.url = u.url)
+    FROM (SELECT DISTINCT gp.host || '/player/' || lower(n.name) AS url
+          FROM (SELECT DISTINCT host, group_url FROM group_paths) gp
+          JOIN (SELECT group_url, white.username AS name FROM games
+                UNION ALL SELECT group_url, black.username FROM games) n ON n.group_url = gp.group_url) u),
+wanted AS (
+    SELECT url, arg_min(stage, stage_order) AS stage, arg_min(ok, stage_order) AS ok FROM wanted_all GROUP BY url),
+judged AS (
+    SELECT w.url, w.stage, l.status AS last_status,
+           (SELECT count(*) FROM responses r WHERE r.url = w.url) AS attempts,
+           CASE WHEN l.url IS NULL THEN 'missing' WHEN l.status <> 200 THEN 'http_error'
+                WHEN NOT w.ok THEN 'invalid_body' END AS reason
+    FROM wanted w LEFT JOIN latest l ON l.url = w.url)"""
+
+REJECTED_RESPONSES_SQL = f"""WITH {WANTED_CTES}
+SELECT url, stage, reason FROM judged WHERE reason IS NOT NULL"""
+CRAWL_RETRY_FRONTIER_SQL = f"""WITH {WANTED_CTES}
+SELECT url, stage, last_status, attempts FROM judged
+WHERE last_status IS NULL OR last_status IN ({", ".join(str(s) for s in RETRYABLE_STATUSES)})"""
+
+RESUME_CRAWL_EXPORT_SQL = f"""WITH {CRAWL_CTES},
+top AS (SELECT * FROM kept ORDER BY pos, host LIMIT 100),
+sides AS (
+    SELECT host, lower(white.username) AS name, pos, 0 AS side_rank FROM top
+    UNION ALL SELECT host, lower(black.username), pos, 1 FROM top),
+firsts AS (
+    SELECT name, arg_min(host, {{'p': pos, 'h': host, 's': side_rank}}) AS host,
+           arg_min(pos, {{'p': pos, 'h': host, 's': side_rank}}) AS first_pos
+    FROM sides GROUP BY name)
+SELECT p.player_id, p.username, p.title, p.status, p.country, p.followers, p.is_streamer, p.joined, f.first_pos
+FROM firsts f JOIN profiles p ON p.url = f.host || '/player/' || f.name
+WHERE f.name NOT IN (SELECT lower(username) FROM players WHERE username IS NOT NULL)"""
+
+PLAYER_RATING_SUMMARY_SQL = f"""WITH {CRAWL_CTES},
+sides AS (
+    SELECT lower(white.username) AS name, white_rating AS rating, end_time FROM games
+    UNION ALL SELECT lower(black.username), black_rating, end_time FROM games)
+SELECT name, count(*) AS rated_games,
+       arg_min(rating, {{'u': end_time IS NULL, 't': end_time, 'r': rating}}) AS first_rating,
+       arg_max(rating, {{'k': end_time IS NOT NULL, 't': end_time, 'r': rating}}) AS last_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM sides WHERE rating IS NOT NULL GROUP BY name"""
