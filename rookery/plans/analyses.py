@@ -488,6 +488,23 @@ def duplicate_game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Connectivity ---------------------------------------------------------------------------
 
 
+_ADJACENCY_CTE = """adj AS (
+    SELECT src AS u, dst AS v FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+    UNION SELECT dst, src FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst)"""
+
+# Label propagation: each node keeps the smallest name that reaches it.
+PLAYER_COMPONENTS_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+{_ADJACENCY_CTE},
+nodes AS (SELECT src AS name FROM edges WHERE src IS NOT NULL UNION SELECT dst FROM edges WHERE dst IS NOT NULL),
+lab(name, comp) USING KEY (name) AS (
+    SELECT name, name FROM nodes
+    UNION
+    SELECT a.v, min(l.comp) FROM lab l JOIN adj a ON a.u = l.name
+    WHERE l.comp < (SELECT r.comp FROM recurring.lab r WHERE r.name = a.v)
+    GROUP BY a.v)
+SELECT name, comp AS component, count(*) OVER (PARTITION BY comp) AS size FROM lab"""
+
+
 def player_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of accounts connected by games in either direction.
 
@@ -505,6 +522,19 @@ def busiest_white(edges: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("src")).limit(1).select(F.col("src").alias("name"))
 
 
+# Breadth-first search: each round adds the unreached neighbours of the last round.
+OPPONENT_HOP_DISTANCE_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+{_ADJACENCY_CTE},
+start AS (SELECT src AS name FROM edges WHERE src IS NOT NULL GROUP BY src ORDER BY count(*) DESC, src LIMIT 1),
+bfs(name, hops) USING KEY (name) AS (
+    SELECT name, 0 FROM start
+    UNION
+    SELECT a.v, min(b.hops) + 1 FROM bfs b JOIN adj a ON a.u = b.name
+    WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.name = a.v)
+    GROUP BY a.v)
+SELECT name, CAST(hops AS INTEGER) AS hops FROM bfs"""
+
+
 def opponent_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games apart from the busiest White account, over opponents of opponents."""
     from rookery.operators.graph import hop_distance

@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 
 from rookery.operators.edges import side_appearances
 from rookery.plans.analyses import load_graph
+from rookery.plans.sql import EDGES_CTE
+
+# The counting jobs below are exact, so their SQL states their rows exactly.
+APPROX_DISTINCT_OPPONENTS_SQL = f"""WITH {EDGES_CTE}
+SELECT src AS id, count(DISTINCT dst) AS opponents FROM edges
+WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src"""
+
+APPROX_DISTINCT_PLAYERS_SQL = f"""WITH {EDGES_CTE}
+SELECT (SELECT count(DISTINCT src) FROM edges) AS whites, (SELECT count(DISTINCT dst) FROM edges) AS blacks,
+       (SELECT count(*) FROM (SELECT src FROM edges WHERE src IS NOT NULL UNION SELECT dst FROM edges WHERE dst IS NOT NULL)) AS players"""
+
+APPROX_TOP_OPENINGS_SQL = f"""WITH {EDGES_CTE}
+SELECT eco, count(*) AS count FROM edges WHERE eco IS NOT NULL GROUP BY eco
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM edges)"""
 
 # Quantile summaries keep the rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
