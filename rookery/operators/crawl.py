@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.json import is_json_type, json_array, json_doc, json_smallest_key_list
+from rookery.operators.skew import balanced_join
 from rookery.sources.workspace import checkpoint_root
 
 TITLED_URL = r"^(.*)/titled/([^/]+)$"
@@ -352,7 +353,9 @@ class Crawl:
         names = ends.select("host", "name").distinct()
         have = self.profiles.select(F.col("url").alias("p_url")).distinct()
         unknown = names.join(have, profile_url(F.col("host"), F.col("name")) == F.col("p_url"), "left_anti")
-        failing = ends.join(unknown, ["host", "name"], "left_semi").select("host", "group_url", "idx")
+        unknown = unknown.select(profile_url(F.col("host"), F.col("name")).alias("u_url"))
+        ends = ends.withColumn("e_url", profile_url(F.col("host"), F.col("name")))
+        failing = balanced_join(ends, unknown, "e_url", "u_url", "left_semi").select("host", "group_url", "idx")
         return reached.select("host", "group_url", "idx").join(failing, ["host", "group_url", "idx"], "left_anti")
 
     def kept_game_paths(self) -> DataFrame:

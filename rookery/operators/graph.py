@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rookery.operators.skew import (
     HOT_KEY as _HOT,
     MAX_BROADCAST_ROWS,
+    balanced_join,
     counted_broadcast,
     hot_keys,
     join_presalted,
@@ -271,20 +272,16 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("m").alias("lo"), F.col("v").alias("hi"))
-        .distinct()
-    )
+    low = both.groupBy(F.col("u").alias("n")).agg(F.least(F.col("n"), F.min("v")).alias("m"))
+    linked = balanced_join(both.where(F.col("v") > F.col("u")), low, "u", "n")
+    return linked.select(F.col("m").alias("lo"), F.col("v").alias("hi")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = e.join(low, "hi")
+    low = e.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("m"))
+    linked = balanced_join(e, low, "hi", "n").drop("n")
     to_lo = linked.where(F.col("lo") != F.col("m")).select(F.col("m").alias("lo"), F.col("lo").alias("hi"))
-    to_hi = low.select(F.col("m").alias("lo"), F.col("hi"))
+    to_hi = low.select(F.col("m").alias("lo"), F.col("n").alias("hi"))
     return to_lo.unionByName(to_hi).distinct()
 
 
@@ -294,7 +291,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``component`` is the smallest name (code point order) in the component.
     Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
     every component to a star around its smallest name in O(log n) rounds,
-    with no per-node state held in one task.
+    with no per-node state held in one task. The joins of edges to their
+    ends' minima use ``balanced_join``, since a hub account is a hot key.
     """
     nodes = _checkpoint(graph_nodes(edges))
     e = _checkpoint(undirected_pairs(edges))

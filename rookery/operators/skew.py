@@ -102,3 +102,26 @@ def counted_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """``df`` marked for broadcast if its counted rows are at most ``max_rows``,
     else None. The count is an action over ``df``; pass a small side only."""
     return F.broadcast(df) if df.count() <= max_rows else None
+
+
+def balanced_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Equi-join that never sends a hot key's rows to one task.
+
+    The small side is counted: within ``max_broadcast_rows`` it is broadcast
+    and the big side is not shuffled at all; beyond it, ``salted_join``
+    shuffles both sides with hot keys spread. Key names must differ.
+    """
+    if big_key == small_key:
+        raise ValueError("rename one side's key; the two key names must differ")
+    b = counted_broadcast(small, max_broadcast_rows)
+    if b is not None:
+        return big.join(b, big[big_key] == b[small_key], how)
+    return salted_join(big, small, big_key, small_key, how, min_share)

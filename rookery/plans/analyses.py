@@ -27,6 +27,7 @@ from rookery.operators.edges import (
     without_self_play,
 )
 from rookery.operators.graph import Graph, in_degrees, out_degrees, page_rank, triplets
+from rookery.operators.skew import balanced_join
 from rookery.plans.sql import EDGES_CTE, GRAPH_CTES, VERTICES_CTE
 from rookery.sources.tables import TableSource
 
@@ -150,12 +151,12 @@ def white_cohorts(g: Graph, cutoff: str = COHORT_CUTOFF) -> DataFrame:
 
     Only White players with a game against a known opponent count. Instead of
     forming every triplet, the edges are reduced to the distinct White names
-    with a known Black end (semi join, then distinct), and only those names
-    meet the White vertex rows.
+    with a known Black end (a balanced semi join, then distinct), and only
+    those names meet the White vertex rows.
     """
-    ids = g.vertices.select(F.col("id")).where(F.col("id").isNotNull()).distinct()
+    ids = g.vertices.select(F.col("id").alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
     known = g.edges.select("src", "dst").where(F.col("src").isNotNull())
-    known = known.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select("src").distinct()
+    known = balanced_join(known, ids, "dst", "known_id", "left_semi").select("src").distinct()
     whites = g.vertices.select(F.col("id").alias("src"), F.col("joined").alias("w_joined"))
     early = joined_before(whites.join(known, "src", "left_semi"), cutoff).distinct()
     return early.groupBy(join_year("w_joined").alias("date")).agg(F.count(F.lit(1)).alias("count"))

@@ -156,3 +156,14 @@ def test_pagerank_same_with_and_without_broadcast(spark, tables):
     a = {r.id: round(r.pagerank, 9) for r in page_rank(g).collect()}
     b = {r.id: round(r.pagerank, 9) for r in page_rank(g, max_broadcast_rows=0, min_share=0.001).collect()}
     assert a == b
+
+
+def test_components_same_with_and_without_broadcast(spark, tables, monkeypatch):
+    import rookery.operators.skew as skew
+
+    edges = analyses.load_graph(spark, tables).edges.select("src", "dst")
+    broadcast = connected_components(edges).collect()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew.balanced_join, "__defaults__", ("inner", 0, 0.01))
+    salted = connected_components(edges).collect()
+    assert_same_rows(salted, broadcast)
