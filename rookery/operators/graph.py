@@ -247,6 +247,9 @@ def page_rank(
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
+    # one task per shuffle partition rather than one per round and partition
+    width = int(g.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stacked = stacked.coalesce(width)
     rank = _checkpoint(stacked.groupBy("id").agg(F.sum("delta").alias("rank")))
     state.release()
     n_vertices = ids.select(F.count(F.lit(1))).scalar()
