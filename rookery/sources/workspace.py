@@ -13,11 +13,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_fallback_root: str | None = None
+
+
+def use_fallback_root(path: str) -> None:
+    """Name a folder for sessions that set no checkpoint folder of their own.
+
+    Meant for single-machine runs and tests; a cluster names its shared
+    folder in ``spark.checkpoint.dir``, which always takes precedence.
+    """
+    global _fallback_root
+    _fallback_root = path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
