@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.columns import DRAW_WORDS, join_year, utc_instant
+from rookery.functions.columns import DRAW_WORDS, join_year
 from rookery.operators.edges import (
     count_by,
     is_win,

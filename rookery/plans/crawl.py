@@ -491,7 +491,7 @@ wanted_all AS (
                 UNION ALL SELECT group_url, black.username FROM games) n ON n.group_url = gp.group_url) u),
 wanted AS (
     SELECT url, arg_min(stage, stage_order) AS stage, arg_min(ok, stage_order) AS ok FROM wanted_all GROUP BY url),
-judged AS (
+assessed AS (
     SELECT w.url, w.stage, l.status AS last_status,
            (SELECT count(*) FROM responses r WHERE r.url = w.url) AS attempts,
            CASE WHEN l.url IS NULL THEN 'missing' WHEN l.status <> 200 THEN 'http_error'
@@ -499,9 +499,9 @@ judged AS (
     FROM wanted w LEFT JOIN latest l ON l.url = w.url)"""
 
 REJECTED_RESPONSES_SQL = f"""WITH {WANTED_CTES}
-SELECT url, stage, reason FROM judged WHERE reason IS NOT NULL"""
+SELECT url, stage, reason FROM assessed WHERE reason IS NOT NULL"""
 CRAWL_RETRY_FRONTIER_SQL = f"""WITH {WANTED_CTES}
-SELECT url, stage, last_status, attempts FROM judged
+SELECT url, stage, last_status, attempts FROM assessed
 WHERE last_status IS NULL OR last_status IN ({", ".join(str(s) for s in RETRYABLE_STATUSES)})"""
 
 RESUME_CRAWL_EXPORT_SQL = f"""WITH {CRAWL_CTES},
