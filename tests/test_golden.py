@@ -227,3 +227,33 @@ def test_no_profiles(spark, golden_dir, tmp_path):
     assert triplets(g).count() == 0
     assert analyses.player_importance(g).count() == 0
     assert analyses.follower_ranking_of(g).count() == 0
+
+
+def _graph_with_players(spark, golden_dir, tmp_path, players):
+    path = tmp_path / "players.json"
+    golden.write_jsonl(path, players)
+    return Graph(to_vertices(read_players(spark, str(path))), to_edges(read_matches(spark, f"{golden_dir}/matches.json")))
+
+
+def test_refetched_profile_with_more_followers(spark, golden_dir, tmp_path):
+    again = dict(golden.PLAYERS[0], followers=950)
+    g = _graph_with_players(spark, golden_dir, tmp_path, golden.PLAYERS + [again])
+    ranking = {r.id: r.max_followers for r in analyses.follower_ranking_of(g).collect()}
+    assert ranking["ann"] == 950
+    matchups = [tuple(r) for r in analyses.country_matchups_of(g).collect()]
+    assert matchups.count(("ann", "US", "bob", "ES")) == 4
+    assert rows(analyses.white_cohorts(g), "date", "count") == [(2010, 2), (2015, 1)]
+    ranks = {r.id: round(r.pagerank, 6) for r in analyses.player_importance(g).collect()}
+    assert ranks == {"ann": 1.876572, "cy": 1.394801, "bob": 1.272579, "dee": 0.228024, "eve": 0.228024}
+    from rookery.operators.profiles import dedupe_profiles
+
+    p = read_players(spark, str(tmp_path / "players.json"))
+    assert [r.followers for r in dedupe_profiles(p).where("player_id = 1").collect()] == [950]
+
+
+def test_display_case_profile_joins_no_game(spark, golden_dir, tmp_path):
+    renamed = [dict(p, username="Dee") if p["username"] == "dee" else p for p in golden.PLAYERS]
+    g = _graph_with_players(spark, golden_dir, tmp_path, renamed)
+    assert triplets(g).count() == 5
+    assert sum(r["count"] for r in analyses.opening_counts(g).collect()) == 5
+    assert sum(r["count"] for r in analyses.outcome_shares_of(g).collect()) == 7
