@@ -438,6 +438,7 @@ def wanted_documents(crawl: Crawl, titles: DataFrame) -> DataFrame:
     group reached, and the profile of every lower-cased name in a good group's
     games on the host of the path reaching it.
     """
+    # the titles a crawl starts from: a fixed list of eight, held as one array
     title_list = titles.select(F.collect_list(F.struct("title", "seq"))).scalar()
     hosts = (
         crawl.fetches.where(F.col("url").rlike(TITLED_URL))
