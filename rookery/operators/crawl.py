@@ -50,6 +50,24 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def parsed_documents(latest: DataFrame) -> DataFrame:
+    """The latest fetches with their bodies parsed once: url, status, fetches, doc.
+
+    Every document function below accepts either this table or the raw
+    latest fetches (with ``body``), and parses only in the second case.
+    """
+    return latest.select("url", "status", "fetches", json_doc("body").alias("doc"))
+
+
+def _doc(df: DataFrame) -> Column:
+    return F.col("doc") if "doc" in df.columns else json_doc("body")
+
+
+def _doc_source(df: DataFrame) -> DataFrame:
+    """url, status and the parsed document of every latest fetch."""
+    return df.select("url", "status", _doc(df).alias("doc"))
+
+
 def _reason(status: Column, ok: Column) -> Column:
     """Why a wanted document cannot be used, or null when it can."""
     return (
@@ -115,15 +133,15 @@ def listing_documents(latest: DataFrame, titles: DataFrame) -> DataFrame:
     A listing is ``{host}/titled/{title}`` for a title of ``titles``; its list
     is the array under the smallest key of the body object.
     """
-    docs = latest.where(F.col("url").rlike(TITLED_URL)).select(
+    docs = _doc_source(latest.where(F.col("url").rlike(TITLED_URL))).select(
         "url",
         F.regexp_extract("url", TITLED_URL, 1).alias("host"),
         F.regexp_extract("url", TITLED_URL, 2).alias("title"),
         "status",
-        "body",
+        "doc",
     )
     docs = docs.join(titles.select("title", "seq"), "title")
-    items = json_smallest_key_list(json_doc("body"))
+    items = json_smallest_key_list(F.col("doc"))
     return docs.select("url", "host", "title", "seq", "status", items.alias("items")).withColumn(
         "ok", (F.col("status") == 200) & F.col("items").isNotNull()
     )
@@ -148,11 +166,11 @@ def tournament_list_documents(latest: DataFrame, list_key: str | None = None) ->
     The list is the one under the smallest key in byte order ('finished'
     before 'in_progress' before 'registered'), or under ``list_key`` if given.
     """
-    docs = latest.where(F.col("url").endswith("/tournaments")).select("url", "status", "body")
+    docs = _doc_source(latest.where(F.col("url").endswith("/tournaments")))
     if list_key is None:
-        items = json_smallest_key_list(json_doc("body"))
+        items = json_smallest_key_list(F.col("doc"))
     else:
-        items = json_array(json_doc("body"), f"$['{list_key}']")
+        items = json_array(F.col("doc"), f"$['{list_key}']")
     return docs.select("url", "status", items.alias("items")).withColumn(
         "ok", (F.col("status") == 200) & F.col("items").isNotNull()
     )
@@ -193,8 +211,8 @@ def string_list_documents(latest: DataFrame, urls: DataFrame, field: str) -> Dat
     is a string, as a typed decode of the whole document would require.
     """
     wanted = urls.select("url").distinct()
-    docs = wanted.join(latest.select("url", "status", "body"), "url", "left")
-    items = json_array(json_doc("body"), f"$.{field}")
+    docs = wanted.join(_doc_source(latest), "url", "left")
+    items = json_array(F.col("doc"), f"$.{field}")
     docs = docs.select("url", "status", items.alias("items"))
     all_strings = F.forall("items", lambda v: is_json_type(v, "STRING"))
     return docs.withColumn("ok", (F.col("status") == 200) & F.col("items").isNotNull() & all_strings)
@@ -212,8 +230,8 @@ def group_documents(latest: DataFrame, urls: DataFrame) -> DataFrame:
     A group is good only when every game is valid; one bad game rejects it.
     """
     wanted = urls.select("url").distinct()
-    docs = wanted.join(latest.select("url", "status", "body"), "url", "left")
-    items = json_array(json_doc("body"), "$.games")
+    docs = wanted.join(_doc_source(latest), "url", "left")
+    items = json_array(F.col("doc"), "$.games")
     docs = docs.select("url", "status", items.alias("items"))
     return docs.withColumn(
         "ok", (F.col("status") == 200) & F.col("items").isNotNull() & F.forall("items", valid_game)
@@ -244,8 +262,8 @@ def profile_documents(latest: DataFrame) -> DataFrame:
     username, status and country, boolean is_streamer; title is an optional
     string. Extra fields are ignored.
     """
-    docs = latest.where(F.col("url").rlike(PROFILE_URL)).select(
-        "url", F.regexp_extract("url", PROFILE_URL, 1).alias("host"), "status", json_doc("body").alias("v")
+    docs = _doc_source(latest.where(F.col("url").rlike(PROFILE_URL))).select(
+        "url", F.regexp_extract("url", PROFILE_URL, 1).alias("host"), "status", F.col("doc").alias("v")
     )
     v = F.col("v")
     typed = (
@@ -376,29 +394,33 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def walk(responses: DataFrame, titles: DataFrame, materialize: bool = False, list_key: str | None = None) -> Crawl:
     """Plan every level of the crawl over the latest fetch of each url.
 
-    With ``materialize`` each level's decoded documents are checkpointed to
-    the shared checkpoint folder as they are planned, so jobs that read the
-    crawl several times parse every stored body once.
+    With ``materialize`` every latest document is parsed once into a VARIANT
+    and checkpointed to the shared checkpoint folder, and so are the group
+    links, group documents and profile documents, so jobs that read the crawl
+    several times parse every stored body once.
     """
-    keep = _checkpointed if materialize else (lambda df: df)
     latest = latest_responses(responses)
     if materialize:
-        latest = latest.persist()
-    fetches = keep(latest.select("url", "status", "fetches"))
-    listing_docs = keep(listing_documents(latest, titles))
+        latest = _checkpointed(parsed_documents(latest))
+    fetches = latest.select("url", "status", "fetches")
+    listing_docs = listing_documents(latest, titles)
     listing = titled_listing(listing_docs)
-    t_lists = keep(tournament_list_documents(latest, list_key))
+    t_lists = tournament_list_documents(latest, list_key)
     t_links = player_tournaments(listing, t_lists)
-    t_docs = keep(string_list_documents(latest, t_links.select(F.col("tournament_url").alias("url")), "rounds"))
+    t_docs = string_list_documents(latest, t_links.select(F.col("tournament_url").alias("url")), "rounds")
     r_links = expand_links(t_docs, "tournament_url", "round_url")
-    r_docs = keep(string_list_documents(latest, r_links.select(F.col("round_url").alias("url")), "groups"))
+    r_docs = string_list_documents(latest, r_links.select(F.col("round_url").alias("url")), "groups")
     g_links = expand_links(r_docs, "round_url", "group_url")
-    g_docs = keep(group_documents(latest, g_links.select(F.col("group_url").alias("url"))))
+    g_docs = group_documents(latest, g_links.select(F.col("group_url").alias("url")))
+    p_docs = profile_documents(latest)
+    if materialize:
+        # the level tables are small; the decoded games and profiles are what
+        # every later step reads again
+        g_links = _checkpointed(g_links)
+        g_docs = _checkpointed(group_documents(latest, g_links.select(F.col("group_url").alias("url"))))
+        p_docs = _checkpointed(p_docs)
     games = group_games(g_docs)
-    p_docs = keep(profile_documents(latest))
     profiles = decoded_profiles(p_docs)
-    if materialize:
-        latest.unpersist()
     return Crawl(
         fetches, listing_docs, listing, t_lists, t_links, t_docs, r_links, r_docs, g_links, g_docs, games, p_docs, profiles
     )
