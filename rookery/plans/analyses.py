@@ -172,6 +172,14 @@ BLACK_GAME_RANKING_SQL = f"""WITH {EDGES_CTE}
 SELECT dst AS id, CAST(count(*) AS INTEGER) AS "inDegree" FROM edges GROUP BY dst"""
 
 
+def degree_rankings(g: Graph) -> tuple[DataFrame, DataFrame]:
+    """Games as Black (``id, inDegree``) and as White (``id, outDegree``), most first.
+
+    In-degree counts games as Black, since each edge runs from White to Black.
+    """
+    return ranked(in_degrees(g), "inDegree", "id"), ranked(out_degrees(g), "outDegree", "id")
+
+
 def black_game_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games played as Black per name, most first."""
     return ranked(in_degrees(load_graph(spark, tables_dir)), "inDegree", "id")

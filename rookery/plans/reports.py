@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from rookery import schemas
 from rookery.functions.columns import chart_label
 from rookery.operators.edges import to_edges, to_vertices
-from rookery.operators.graph import Graph, in_degrees, out_degrees
-from rookery.operators.edges import ranked
+from rookery.operators.graph import Graph
 from rookery.plans.analyses import (
     BLACK_GAME_RANKING_SQL,
     COUNTRY_MATCHUPS_SQL,
@@ -21,6 +20,7 @@ from rookery.plans.analyses import (
     WHITE_GAME_RANKING_SQL,
     WHITE_JOIN_COHORTS_SQL,
     country_matchups_of,
+    degree_rankings,
     follower_ranking_of,
     opening_counts,
     outcome_shares_of,
@@ -64,8 +64,8 @@ def run_reports(
             ("q2", "follower_ranking", lambda: follower_ranking_of(g), "errorifexists", True),
             ("q3", "country_matchups", lambda: country_matchups_of(g), "errorifexists", False),
             ("q4", "white_join_cohorts", lambda: white_cohorts(g), "errorifexists", True),
-            ("q5", "black_game_ranking", lambda: ranked(in_degrees(g), "inDegree", "id"), "errorifexists", True),
-            ("q5", "white_game_ranking", lambda: ranked(out_degrees(g), "outDegree", "id"), "append", True),
+            ("q5", "black_game_ranking", lambda: degree_rankings(g)[0], "errorifexists", True),
+            ("q5", "white_game_ranking", lambda: degree_rankings(g)[1], "append", True),
             ("q6", "player_pagerank", lambda: player_importance(g), "errorifexists", True),
             ("q7", "outcome_shares", lambda: outcome_shares_of(g), "errorifexists", True),
         ]
