@@ -146,3 +146,21 @@ def test_rating_summary(spark, case):
         vals = [r for r, _ in rs]
         want.append((name, len(rs), first, last, min(vals), max(vals)))
     assert_same_rows(run(spark, jobs.player_rating_summary, folder), want)
+
+
+def test_export_files(spark, case, tmp_path):
+    import json as jsonlib
+    import glob
+
+    folder, w = case
+    src = jobs.TableSource(spark, folder)
+    c = jobs.walk(src.responses(), src.titles(), materialize=True)
+    out = str(tmp_path / "export")
+    top = jobs.export_dataset(c, src.titles(), out)
+    lines = [jsonlib.loads(x) for f in glob.glob(f"{out}/games/*.json") for x in open(f)]
+    assert len(lines) == top.count()
+    assert all(("eco" not in g) or isinstance(g["eco"], str) for g in lines)
+    players = [jsonlib.loads(x) for f in glob.glob(f"{out}/players/*.json") for x in open(f)]
+    assert players and all(isinstance(p["joined"], int) for p in players)
+    names = {n for g in lines for n in (g["white"]["username"].lower(), g["black"]["username"].lower())}
+    assert sorted(p["username"].lower() for p in players) == sorted(names)
