@@ -272,46 +272,52 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
-        e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    )
-    low = both.groupBy(F.col("u").alias("n")).agg(F.least(F.col("n"), F.min("v")).alias("m"))
-    linked = balanced_join(both.where(F.col("v") > F.col("u")), low, "u", "n")
+    both = e.unionByName(e.select(F.col("hi").alias("lo"), F.col("lo").alias("hi"))).toDF("u", "v")
+    low = _checkpoint(both.groupBy(F.col("u").alias("n")).agg(F.least(F.col("n"), F.min("v")).alias("m")))
+    linked = both.where(F.col("v") > F.col("u")).join(low, F.col("u") == F.col("n"))
     return linked.select(F.col("m").alias("lo"), F.col("v").alias("hi")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("m"))
-    linked = balanced_join(e, low, "hi", "n").drop("n")
+    low = _checkpoint(e.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("m")))
+    linked = e.join(low, F.col("hi") == F.col("n"))
     to_lo = linked.where(F.col("lo") != F.col("m")).select(F.col("m").alias("lo"), F.col("lo").alias("hi"))
     to_hi = low.select(F.col("m").alias("lo"), F.col("n").alias("hi"))
     return to_lo.unionByName(to_hi).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_stars(pairs: DataFrame) -> DataFrame:
+    """The smallest node of every other node's component: ``hi, lo``, from links ``lo < hi``.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
+    every component to a star around its smallest node in O(log n) rounds,
+    with no per-node state held in one task. Each node's smallest neighbour is
+    written before it is joined to the links, so Spark knows its size and the
+    links' distribution: it broadcasts a small side and splits a hub's links.
+    """
+    e = _checkpoint(pairs.select("lo", "hi").distinct())
+    while True:
+        ends = e.select(F.col("hi").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+            e.select(F.col("lo").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+        )
+        ends = ends.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+        if ends.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty():
+            return e
+        e = _checkpoint(_small_star(_checkpoint(_large_star(e))))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph: ``name, component, size``.
 
     ``component`` is the smallest name (code point order) in the component.
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
-    every component to a star around its smallest name in O(log n) rounds,
-    with no per-node state held in one task. The joins of edges to their
-    ends' minima use ``balanced_join``, since a hub account is a hot key.
+    Sizes are counted from the stars, one partial sum per task, and written
+    before the join, whose giant component Spark can then split.
     """
     nodes = _checkpoint(graph_nodes(edges))
-    e = _checkpoint(undirected_pairs(edges))
-    for _ in range(max_rounds):
-        e = _checkpoint(_small_star(_large_star(e)))
-        centre_is_leaf = e.select(F.col("lo").alias("x")).join(
-            e.select(F.col("hi").alias("x")), "x", "left_semi"
-        )
-        multi_centre = e.groupBy("hi").count().where(F.col("count") > 1)
-        if centre_is_leaf.isEmpty() and multi_centre.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    labelled = nodes.join(e.select(F.col("hi").alias("name"), F.col("lo").alias("component")), "name", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "name"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    stars = component_stars(undirected_pairs(edges))
+    labelled = nodes.join(stars.select(F.col("hi").alias("name"), F.col("lo").alias("component")), "name", "left")
+    labelled = _checkpoint(labelled.withColumn("component", F.coalesce("component", "name")))
+    sizes = _checkpoint(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("name", "component", "size")
 
 
