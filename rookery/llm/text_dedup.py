@@ -8,9 +8,12 @@ is indexed once for every place that may differ, under its other values. All
 such pairs meet in a bucket. At a similarity of 0.8 a pair misses all buckets
 with a probability of about 2e-6. Links are confirmed on the full sets.
 
-Large groups of near copies would make all their pairs meet. Instead, buckets
-first link their members to their smallest id; then only members that are
-still in different components are compared, which finds every component.
+Large groups of near copies would make all their pairs meet in most buckets.
+So buckets return a spanning set of the pairs that their signatures allow, never
+the pairs themselves. These join the documents into clusters outside which
+there can be no link, and each cluster's full sets are compared once, as a
+product of matrices, which again returns a spanning set of links. Buckets and
+clusters beyond a size are cut into blocks that meet two at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.common import stored
@@ -30,6 +33,8 @@ CHUNKS, WIDTH = 10, 5
 #: One bit of each signature value; at similarity 0.8 a tenth of them differ,
 #: and more than this many with a probability under 1e-6.
 SKETCH_BITS_APART = 17
+#: Rows of a bucket, and documents and shingles of a cluster, in one block.
+BUCKET_ROWS, CLUSTER_ROWS, CLUSTER_SHINGLES = 4096, 1000, 400_000
 
 
 def _signatures(size: int):
@@ -99,21 +104,113 @@ def _sets(size: int):
     return run
 
 
-def _similar(a: str, b: str, percent: int):
-    """Whether two set sizes allow the similarity at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _complete_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in runs that end with a group, and the bounds of the groups."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        columns = [table[k].to_numpy() for k in keys]
+        change = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        if len(change):
+            yield table.slice(0, change[-1]), np.append(0, change)
+            table = table.slice(change[-1])
+        held = table
+    if held is not None and len(held):
+        yield held, np.array([0, len(held)])
+
+
+def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["lo", "hi"])
+
+
+def _allowed_pairs(percent: int):
+    """Spanning pairs of each bucket's graph of similar sizes and signatures."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _complete_groups(batches, ["key", "a", "b"]):
+            ids, sizes, sketches = (table[c].to_numpy() for c in ("id", "n_shingles", "sketch"))
+
+            def near(i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+                fits = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])
+                return fits & (np.bitwise_count((sketches[i] ^ sketches[j]).view(np.uint64)) <= SKETCH_BITS_APART)
+
+            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            first = bounds[:-1][group]
+            met = near(first, np.arange(len(ids)))
+            left, right = [first[met]], [np.flatnonzero(met)]
+            for g in np.unique(group[~met]):  # not all are near the first: search on from those that are
+                rows = np.arange(bounds[g], bounds[g + 1])
+                front, away = rows[met[rows]].tolist()[1:], rows[~met[rows]]
+                while len(away):
+                    if not front:
+                        front, away = [int(away[0])], away[1:]
+                    at = front.pop()
+                    hit = near(at, away)
+                    right.append(away[hit])
+                    left.append(np.full(len(right[-1]), at))
+                    front += right[-1].tolist()
+                    away = away[~hit]
+            a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
+            yield _edges(a[a != b], b[a != b])
+
+    return run
+
 
+def _similar_sets(flat: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose sets are similar enough, from all shared elements."""
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    _, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
+    column = (np.cumsum(counts > 1) - 1)[place]
+    inside = (counts > 1)[place]
+    row, column = row[inside], column[inside]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        table = np.zeros((len(sizes), min(4096, int(column[-1]) + 1 - start)), np.float32)
+        table[row[part], column[part] - start] = 1
+        shared += table @ table.T
+    shared = shared.astype(np.int64)
+    return np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
+
+
+def _spanning_links(percent: int):
+    """Each cluster member's smallest id over its links within a block."""
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``lo, hi`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("lo", "hi")).alias("id")).distinct()
-    wanted = texts.join(ids, "id", "left_semi").select("id", "text")
-    sets = stored(wanted.mapInArrow(_sets(size), "id bigint, shingles array<bigint>"), "shingle-sets")
-    left = sets.select(F.col("id").alias("lo"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("id").alias("hi"), F.col("shingles").alias("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    both = pairs.join(left, "lo").join(right, "hi").select("lo", "hi", shared.alias("shared"), (F.size("a") + F.size("b")).alias("total"))
-    return both.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("lo", "hi")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _complete_groups(batches, ["cluster", "a", "b"]):
+            ids, lists = table["id"].to_numpy(), table["shingles"].combine_chunks()
+            flat, offsets = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            low = ids.copy()
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                own = offsets[start : end + 1]
+                i, j = _similar_sets(flat[own[0] : own[-1]], own - own[0], percent)
+                i, j = i + start, j + start
+                while len(i) and (low[i] != low[j]).any():
+                    least = np.minimum(low[i], low[j])
+                    np.minimum.at(low, i, least)
+                    np.minimum.at(low, j, least)
+            yield _edges(low[low != ids], ids[low != ids])
+
+    return run
+
+
+def _in_blocks(rows: DataFrame, blocks: Column, *keys: str) -> DataFrame:
+    """Rows dealt and sorted by ``keys, a, b`` so that any two rows of equal keys
+    meet, in groups of two of ``blocks`` blocks each."""
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda x: x != own)
+    pairs = F.transform(others, lambda x: F.struct(F.least(x, own).alias("a"), F.greatest(x, own).alias("b")))
+    alone = F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))
+    dealt = rows.withColumn("block", F.explode(F.when(blocks > 1, pairs).otherwise(alone))).select("*", "block.a", "block.b").drop("block")
+    return dealt.repartition(*keys, "a", "b").sortWithinPartitions(*keys, "a", "b")
+
+
+def _blocks(share: Column) -> Column:
+    return F.ceil(share).cast("int")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -138,36 +235,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _bucket_keys, "id bigint, n_shingles bigint, sketch bigint, keys array<bigint>"
     ).select("id", "n_shingles", "sketch", F.explode("keys").alias("key"))
 
-    shared = entries.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = stored(shared.select("key", "first"), "buckets")
-    members = stored(entries.join(shared, "key"), "bucket-members")
-
-    stars = members.where("first < id").select(F.col("first").alias("lo"), F.col("id").alias("hi")).distinct()
-    sizes = heads.select(F.col("id").alias("lo"), F.col("n_shingles").alias("n_lo"), F.col("sketch").alias("s_lo"))
-    stars = stars.join(sizes, "lo").join(sizes.toDF("hi", "n_hi", "s_hi"), "hi")
-    stars = stored(stars.where(_similar("n_lo", "n_hi", percent) & _near_sketch("s_lo", "s_hi")).select("lo", "hi"), "stars")
-    links = stored(_confirmed(stars, texts, shingle_words, percent), "links")
-
-    found = component_stars(links).select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    placed = stored(members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("first"), "placed")
-    counts = placed.groupBy("key", "component").count()
-    main = counts.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
-    main = stored(main.where("n > 1").select("key", F.col("main.component").alias("main")), "mixed-buckets")
-    mixed = placed.join(main, "key")
-    rest = mixed.where("component != main").select("key", *(F.col(c).alias(f"r_{c}") for c in ("id", "n_shingles", "sketch", "component")))
-    across = rest.join(mixed, "key").where(
-        (F.col("component") != F.col("r_component")) & _similar("n_shingles", "r_n_shingles", percent) & _near_sketch("sketch", "r_sketch")
-    )
-    across = across.select(F.least("id", "r_id").alias("lo"), F.greatest("id", "r_id").alias("hi")).distinct()
-    across = stored(across.join(stars, ["lo", "hi"], "left_anti"), "pairs-across")
-    links = links.unionByName(_confirmed(across, texts, shingle_words, percent))
+    shared = stored(entries.groupBy("key").count().where("count > 1"), "buckets")
+    members = entries.join(shared, "key").select("key", "id", "n_shingles", "sketch", _blocks(F.col("count") / BUCKET_ROWS).alias("blocks"))
+    allowed = _in_blocks(members, F.col("blocks"), "key").mapInArrow(_allowed_pairs(percent), "lo bigint, hi bigint")
+    stars = component_stars(stored(allowed.distinct(), "allowed-pairs"))
+    clusters = stars.select(F.col("hi").alias("id"), F.col("lo").alias("cluster")).unionByName(stars.select(F.col("lo").alias("id"), F.col("lo").alias("cluster")).distinct())
+    clusters = stored(clusters.join(heads.select("id", "n_shingles"), "id"), "clusters")
+    sizes = clusters.groupBy("cluster").agg(_blocks(F.greatest(F.count(F.lit(1)) / CLUSTER_ROWS, F.sum("n_shingles") / CLUSTER_SHINGLES)).alias("blocks"))
+    placed = stored(clusters.join(stored(sizes, "cluster-blocks"), "cluster").select("id", "cluster", "blocks"), "cluster-members")
+    sets = texts.join(placed.select("id"), "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles array<bigint>")
+    blocks = _in_blocks(sets.join(placed, "id"), F.col("blocks"), "cluster")
+    links = stored(blocks.mapInArrow(_spanning_links(percent), "lo bigint, hi bigint"), "links")
 
     found = component_stars(links).select(F.col("hi").alias("class_id"), F.col("lo").alias("component"))
     named = stored(classes.join(found, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component")), "components")
     out = signed.select("id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
-
-
-def _near_sketch(a: str, b: str):
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= SKETCH_BITS_APART

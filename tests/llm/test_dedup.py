@@ -31,14 +31,18 @@ def test_similar_texts_match_all_pairs(spark, folder, request):
     assert {tuple(r) for r in queries.similar_texts(spark, path).collect()} == _expected(texts, 4)
 
 
-def test_chains_and_mutated_copies_keep_every_link(spark):
+@pytest.mark.parametrize("rows", [None, 20])
+def test_chains_and_mutated_copies_keep_every_link(spark, monkeypatch, rows):
+    if rows:
+        monkeypatch.setattr("rookery.llm.text_dedup.BUCKET_ROWS", rows)
+        monkeypatch.setattr("rookery.llm.text_dedup.CLUSTER_ROWS", rows)
     # made-up texts: copies that each change some words, and chains linked only from one to the next
     rng = random.Random(5)
     base = [f"w{i}" for i in range(120)]
     texts = {}
     for i in range(150):
         copy = list(base)
-        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4])):
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 9])):
             copy[at] = f"x{rng.random()}"
         texts[i] = " ".join(copy)
     for i in range(30):
