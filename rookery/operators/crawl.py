@@ -68,6 +68,11 @@ def _doc_source(df: DataFrame) -> DataFrame:
     return df.select("url", "status", _doc(df).alias("doc"))
 
 
+def epoch_time(seconds: Column) -> Column:
+    """The time of epoch seconds, or null outside the years 1 to 9999."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
+
+
 def _reason(status: Column, ok: Column) -> Column:
     """Why a wanted document cannot be used, or null when it can."""
     return (
@@ -247,7 +252,7 @@ def group_games(docs: DataFrame) -> DataFrame:
     optional = [
         F.when(_is_integer(g, "$.white.rating"), F.variant_get(g, "$.white.rating", "bigint")).alias("white_rating"),
         F.when(_is_integer(g, "$.black.rating"), F.variant_get(g, "$.black.rating", "bigint")).alias("black_rating"),
-        F.when(_is_integer(g, "$.end_time"), F.timestamp_seconds(F.variant_get(g, "$.end_time", "bigint"))).alias("end_time"),
+        F.when(_is_integer(g, "$.end_time"), epoch_time(F.variant_get(g, "$.end_time", "bigint"))).alias("end_time"),
     ]
     return rows.select("group_url", F.col("idx").cast("int"), *game_struct_columns(g), *optional)
 
@@ -255,16 +260,17 @@ def group_games(docs: DataFrame) -> DataFrame:
 PROFILE_COLUMNS = ("player_id", "username", "title", "status", "country", "followers", "is_streamer", "joined")
 
 
-def profile_documents(latest: DataFrame) -> DataFrame:
+def profile_documents(latest: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``{host}/player/{name}`` documents: url, host, status, ok and decoded fields.
 
     Required: integer player_id, followers and joined (epoch seconds), string
     username, status and country, boolean is_streamer; title is an optional
-    string. Extra fields are ignored.
+    string. Extra fields are ignored. A ``joined`` that is no date in the years 1
+    to 9999 makes a document invalid. ``carry`` names columns of the fetches to
+    keep.
     """
-    docs = _doc_source(latest.where(F.col("url").rlike(PROFILE_URL))).select(
-        "url", F.regexp_extract("url", PROFILE_URL, 1).alias("host"), "status", F.col("doc").alias("v")
-    )
+    docs = latest.where(F.col("url").rlike(PROFILE_URL))
+    docs = docs.select("url", F.regexp_extract("url", PROFILE_URL, 1).alias("host"), "status", _doc(docs).alias("v"), *carry)
     v = F.col("v")
     typed = (
         _is_integer(v, "$.player_id")
@@ -274,6 +280,7 @@ def profile_documents(latest: DataFrame) -> DataFrame:
         & _is_integer(v, "$.followers")
         & is_json_type(F.variant_get(v, "$.is_streamer", "variant"), "BOOLEAN")
         & _is_integer(v, "$.joined")
+        & epoch_time(F.try_variant_get(v, "$.joined", "bigint")).isNotNull()
         & _optional(v, "$.title", "STRING")
     )
     return docs.select(
@@ -288,7 +295,8 @@ def profile_documents(latest: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.country", "string").alias("country"),
         F.try_variant_get(v, "$.followers", "bigint").alias("followers"),
         F.try_variant_get(v, "$.is_streamer", "boolean").alias("is_streamer"),
-        F.timestamp_seconds(F.try_variant_get(v, "$.joined", "bigint")).alias("joined"),
+        epoch_time(F.try_variant_get(v, "$.joined", "bigint")).alias("joined"),
+        *carry,
     )
 
 

@@ -9,6 +9,7 @@ count and a lost executor only costs the current round.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from rookery.operators.skew import (
     HOT_KEY as _HOT,
     MAX_BROADCAST_ROWS,
-    balanced_join,
     counted_broadcast,
     hot_keys,
     join_presalted,
@@ -190,7 +190,6 @@ def page_rank(
     g: Graph,
     reset: float = 0.15,
     tol: float = 0.05,
-    max_rounds: int = 200,
     min_share: float = 0.01,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -213,11 +212,11 @@ def page_rank(
         raise ValueError("tol must be positive")
     ids = g.vertices.select("id").where(F.col("id").isNotNull()).distinct()
     ids = _checkpoint(ids)
-    e = g.edges.select("src", "dst")
-    e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    e = e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    outdeg = pairs.groupBy("src").agg(F.sum("n").alias("out_n"))
+    # One row per pair first, so that no account's games meet in one task.
+    pairs = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    pairs = _checkpoint(pairs.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    outdeg = _checkpoint(pairs.groupBy("src").agg(F.sum("n").alias("out_n")))
     weights = pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("out_n")).alias("weight"))
     weights = _checkpoint(weights)
     hot = _checkpoint(hot_keys(weights, "src", min_share))
@@ -229,9 +228,6 @@ def page_rank(
     active = delta.where(F.col("delta") > tol)
     n_active = active.count()
     while n_active > 0:
-        if state.rounds >= max_rounds:
-            state.release()
-            raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
         senders = active.withColumnRenamed("id", "a_id")
         if n_active <= max_broadcast_rows:
             # few senders: broadcast them and read the weights in place
@@ -321,7 +317,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component").select("name", "component", "size")
 
 
-def hop_distance(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hop_distance(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Fewest undirected edges from the start node to every reachable node.
 
     ``start`` is a one-row DataFrame with column ``name``. Breadth-first
@@ -336,7 +332,7 @@ def hop_distance(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -
     hot = _checkpoint(hot_keys(adj, "u"))
     reached = _checkpoint(start.select("name", F.lit(0).alias("hops")))
     frontier = reached.select("name")
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         step = salted_join(adj, frontier.withColumnRenamed("name", "f"), "u", "f", "inner", hot=hot)
         nxt = step.select(F.col("v").alias("name")).distinct().join(reached, "name", "left_anti")
         nxt = _checkpoint(nxt)
@@ -344,4 +340,3 @@ def hop_distance(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -
             return reached
         reached = _checkpoint(reached.unionByName(nxt.select("name", F.lit(hops).alias("hops"))))
         frontier = nxt
-    raise RuntimeError(f"search did not finish within {max_rounds} rounds")

@@ -13,7 +13,7 @@ from rookery.operators.profiles import (
     valid_profiles,
 )
 from rookery.sources.tables import TableSource
-from rookery.sources.workspace import list_dirs, work_dir, write_batch_once
+from rookery.sources.workspace import batch_paths, work_dir, write_batch_once
 
 _COLS = ", ".join(f.name for f in schemas.PLAYERS.fields)
 
@@ -82,9 +82,8 @@ def merge_profiles(batch: DataFrame, table_dir: str, batch_id: int) -> None:
 
     The table is keyed by ``player_id`` and keeps, per id, the fetch with the
     most followers. Rows with a null id are rejected. Each batch is stored under
-    its own id and written once: a replayed batch whose folder is already
-    committed is skipped, so replaying a batch changes nothing; ``read_profiles_table`` resolves the current row
-    per id. Because "most followers wins" is associative and commutative, the
+    its own id and counts once, so replaying a batch changes nothing;
+    ``read_profiles_table`` resolves the current row per id. Because "most followers wins" is associative and commutative, the
     result does not depend on how fetches were split into batches or their order.
     """
     if batch_id < 0:
@@ -95,16 +94,17 @@ def merge_profiles(batch: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_profiles_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current rows of a profiles table written by ``merge_profiles``."""
-    if not list_dirs(spark, table_dir):
+    paths = batch_paths(spark, table_dir)
+    if not paths:
         return spark.createDataFrame([], schemas.PLAYERS)
-    stored = spark.read.schema(schemas.PLAYERS).parquet(table_dir)
+    stored = spark.read.schema(schemas.PLAYERS).parquet(*paths)
     return dedupe_profile_rows(stored.select(*[f.name for f in schemas.PLAYERS.fields]))
 
 
 def compact_profiles_table(spark: SparkSession, table_dir: str, target_dir: str) -> DataFrame:
     """Rewrite a profiles table as one batch (batch 0) under ``target_dir``."""
     current = read_profiles_table(spark, table_dir)
-    current.write.mode("errorifexists").parquet(f"{target_dir}/batch={0:09d}")
+    write_batch_once(current, f"{target_dir}/batch={0:09d}")
     return read_profiles_table(spark, target_dir)
 
 

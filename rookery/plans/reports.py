@@ -48,8 +48,7 @@ def run_reports(
     registration cohorts, q5 games as Black then (appended) games as White,
     q6 PageRank, q7 outcome shares. Sorted results are written as one file in
     sort order; the unsorted q3, which grows with the games, is written in
-    parallel. The folders must not exist yet: nothing is deleted, and a rerun
-    writes to a new ``output_dir`` with the same rows. The two inputs are persisted
+    parallel. A rerun into the same ``output_dir`` replaces every result. The two inputs are persisted
     for the run and released afterwards. ``folders`` limits the run to some of
     the results. Returns one row per written file.
     """
@@ -60,14 +59,14 @@ def run_reports(
     g = Graph(vertices, edges)
     try:
         plan = [
-            ("q1", "sicilian_opening_counts", lambda: opening_counts(g, sicilian_text), "errorifexists", True),
-            ("q2", "follower_ranking", lambda: follower_ranking_of(g), "errorifexists", True),
-            ("q3", "country_matchups", lambda: country_matchups_of(g), "errorifexists", False),
-            ("q4", "white_join_cohorts", lambda: white_cohorts(g), "errorifexists", True),
-            ("q5", "black_game_ranking", lambda: degree_rankings(g)[0], "errorifexists", True),
+            ("q1", "sicilian_opening_counts", lambda: opening_counts(g, sicilian_text), "replace", True),
+            ("q2", "follower_ranking", lambda: follower_ranking_of(g), "replace", True),
+            ("q3", "country_matchups", lambda: country_matchups_of(g), "replace", False),
+            ("q4", "white_join_cohorts", lambda: white_cohorts(g), "replace", True),
+            ("q5", "black_game_ranking", lambda: degree_rankings(g)[0], "replace", True),
             ("q5", "white_game_ranking", lambda: degree_rankings(g)[1], "append", True),
-            ("q6", "player_pagerank", lambda: player_importance(g), "errorifexists", True),
-            ("q7", "outcome_shares", lambda: outcome_shares_of(g), "errorifexists", True),
+            ("q6", "player_pagerank", lambda: player_importance(g), "replace", True),
+            ("q7", "outcome_shares", lambda: outcome_shares_of(g), "replace", True),
         ]
         rows = []
         for folder, content, build, mode, single in plan:

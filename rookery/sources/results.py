@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.sources.workspace import list_dirs
+
 
 def write_result(df: DataFrame, folder: str, mode: str = "errorifexists", single_file: bool = True) -> None:
     """Write a result as JSON Lines.
@@ -11,18 +15,28 @@ def write_result(df: DataFrame, folder: str, mode: str = "errorifexists", single
     ``single_file`` collapses the final stage to one task so the file keeps the
     DataFrame's sort order; use it for sorted reports. Large unsorted results
     should pass ``single_file=False`` and keep the write parallel. ``mode`` is
-    'errorifexists' (a new folder) or 'append' (add files beside the others);
-    existing results are never deleted.
+    'errorifexists' (a new folder), 'replace' or 'append' (add files to the
+    current result). A replacing write goes to a new version folder, which
+    readers then take instead of the earlier ones; nothing is deleted.
     """
+    versions = _versions(df.sparkSession, folder)
+    if mode == "replace":
+        folder, mode = f"{folder}/version={time.time_ns():020d}", "errorifexists"
+    elif mode == "append" and versions:
+        folder = versions[-1]
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).json(folder)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in list_dirs(spark, folder) if name.startswith("version=")]
+
+
 def read_result(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read every JSON file under a result folder, recursively, with a schema."""
+    """Read every JSON file of a result folder's current version, with a schema."""
     return (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .json(folder)
+        .json((_versions(spark, folder) or [folder])[-1])
     )

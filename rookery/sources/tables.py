@@ -13,6 +13,10 @@ from rookery import schemas
 from rookery.sources.workspace import path_exists, path_is_directory
 
 
+#: New files that a stream reads at a time, in parallel.
+FILES_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, path: str, schema, fmt: str | None = None) -> DataFrame:
     """Read one table with a declared schema.
 
@@ -43,7 +47,7 @@ def read_players(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return read_table(spark, path, schemas.PLAYERS, fmt)
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read a Parquet table as a file stream: each new file is new input.
 
     A folder is watched as it is; a single file is watched through its parent
@@ -87,5 +91,5 @@ class TableSource:
     def titles(self) -> DataFrame:
         return self.table("titles")
 
-    def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    def stream(self, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
         return stream_table(self.spark, self.path(name), schemas.TABLES[name], max_files_per_trigger)

@@ -8,6 +8,7 @@ temporary folder would be lost with its executor.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,8 @@ def use_fallback_root(path: str) -> None:
     """Name a folder for sessions that set no checkpoint folder of their own.
 
     Meant for single-machine runs and tests; a cluster names its shared
-    folder in ``spark.checkpoint.dir``, which always takes precedence.
+    folder in ``spark.checkpoint.dir``, which always takes precedence, and
+    never falls back to this one.
     """
     global _fallback_root
     _fallback_root = path
@@ -30,7 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root
+        master = spark.sparkContext.master
+        one_machine = master == "local" or master.startswith("local[")
+        root = spark.conf.get("spark.checkpoint.dir", None) or (_fallback_root if one_machine else None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
@@ -73,14 +77,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_batch_once(df, folder: str) -> bool:
-    """Write ``df`` as Parquet to ``folder`` unless a committed write is there.
+    """Write a batch as Parquet unless a committed write of it is there.
 
-    A folder holding ``_SUCCESS`` is a finished earlier write of the same batch
-    and is left alone (returns False). Otherwise the rows are added with
-    append, which never deletes anything; leftovers of an attempt that failed
-    before committing sit under ``_temporary``, which readers skip.
+    Each attempt has a folder of its own, and readers take the last one
+    (``batch_paths``). A batch replayed after a crash, or where the store keeps
+    no ``_SUCCESS`` markers, so replaces its earlier attempt, and nothing is
+    deleted. Returns whether rows were written.
     """
-    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    spark = df.sparkSession
+    attempts = list_dirs(spark, folder)
+    if attempts and path_exists(spark, f"{folder}/{attempts[-1]}/_SUCCESS"):
         return False
-    df.write.mode("append").parquet(folder)
+    df.write.parquet(f"{folder}/attempt={time.time_ns():020d}")
     return True
+
+
+def batch_paths(spark: SparkSession, path: str) -> list[str]:
+    """The last attempt of every batch folder under ``path``."""
+    found = ((batch, list_dirs(spark, f"{path}/{batch}")) for batch in list_dirs(spark, path))
+    return [f"{path}/{batch}/{attempts[-1]}" for batch, attempts in found if attempts]

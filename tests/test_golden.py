@@ -124,8 +124,9 @@ def test_report_folders_and_chart_series(spark, golden_dir, tmp_path):
     assert sorted(r.rows for r in again.collect()) == sorted(r.rows for r in written.collect())
     assert reports.chart_series(spark, out2).count() == 10
     assert reports.chart_series(spark, out).count() == 10
-    with pytest.raises(Exception):
-        reports.run_reports(spark, f"{golden_dir}/matches.json", f"{golden_dir}/players.json", out)
+    reports.run_reports(spark, f"{golden_dir}/matches.json", f"{golden_dir}/players.json", out)
+    first, second = (rows(reports.chart_series(spark, o), "series", "label", "value") for o in (out, out2))
+    assert first == second
 
 
 def test_unreadable_line_is_an_all_null_edge(spark, golden_dir, tmp_path):
