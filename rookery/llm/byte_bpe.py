@@ -2,8 +2,8 @@
 
 A text is split into pre-tokens, and each is merged on its own: always the pair
 with the lowest rank, the leftmost first. Waiting pairs sit in buckets, one per
-rank, and a three-level bitmap over the ranks finds the lowest filled bucket by
-three find-first-set steps. Parts form a linked list, and a pair that a merge
+rank, and a two-level bitmap over the ranks, in words of 256 bits, finds the
+lowest filled bucket by two find-first-set steps. Parts form a linked list, and a pair that a merge
 has changed is skipped when its old entry comes up. A pre-token of n bytes so
 takes O(n log n) steps, however long it is.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task keeps at a time.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 #: Tokens in an output batch, beyond which a new one begins.
 BATCH_TOKENS = 1 << 20
 
@@ -35,71 +35,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions waiting under their merge rank; pops the lowest rank, then position."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.top = 0  # bit b: some rank from b * 4096 on waits
-        self.middle: dict[int, int] = {}  # the same for runs of 64 ranks
-        self.low: dict[int, int] = {}  # and for single ranks
-
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        run, block = rank >> 6, rank >> 12
-        self.low[run] = self.low.get(run, 0) | 1 << (rank & 63)
-        self.middle[block] = self.middle.get(block, 0) | 1 << (run & 63)
-        self.top |= 1 << block
-
-    def pop(self) -> tuple[int, int]:
-        block = (self.top & -self.top).bit_length() - 1
-        bits = self.middle[block]
-        run = block << 6 | (bits & -bits).bit_length() - 1
-        bits = self.low[run]
-        rank = run << 6 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.low[run] ^= 1 << (rank & 63)
-            if not self.low[run]:
-                self.middle[block] ^= 1 << (run & 63)
-                if not self.middle[block]:
-                    self.top ^= 1 << block
-        return rank, position
-
-
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token."""
-    if piece in ranks:
-        return [ranks[piece]]
+    rank = ranks.get(piece)
+    if rank is not None:
+        return [rank]
     n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    pair: list[int | None] = [None] * n  # rank of the part at i joined with the next
-    queue = RankQueue()
-
-    def look(i: int) -> None:
-        j = after[i]
-        pair[i] = rank = ranks.get(piece[i : after[j]]) if j < n else None
-        if rank is not None:
-            queue.push(rank, i)
-
-    for i in range(n - 1):
-        look(i)
-    while queue.top:
-        rank, i = queue.pop()
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    pair = [ranks.get(piece[i : i + 2], -1) for i in range(n - 1)] + [-1, -1]  # rank of the part at i joined with the next
+    buckets: dict[int, list[int]] = {}
+    top = 0  # bit b: one of the 256 ranks from b * 256 on waits
+    low: dict[int, int] = {}  # which of them
+    waiting = [(rank, i) for i, rank in enumerate(pair) if rank >= 0]
+    while True:
+        for rank, i in waiting:
+            if rank in buckets:
+                heappush(buckets[rank], i)
+                continue
+            buckets[rank] = [i]
+            run = rank >> 8
+            low[run] = low.get(run, 0) | 1 << (rank & 255)
+            top |= 1 << run
+        if not top:
+            break
+        run = (top & -top).bit_length() - 1
+        bits = low[run]
+        rank = run << 8 | (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            low[run] = bits = bits & (bits - 1)
+            if not bits:
+                top &= top - 1
+        waiting = []
         if pair[i] != rank:
-            continue
+            continue  # a merge has changed this pair since
         j = after[i]
-        pair[j] = None
-        after[i] = after[j]
-        if after[j] < n:
-            before[after[j]] = i
-        look(i)
-        if before[i] >= 0:
-            look(before[i])
+        pair[j] = -1
+        end = after[i] = after[j]
+        before[end] = i
+        for start, stop in ((i, after[end] if end < n else 0), (before[i], end)):
+            if start >= 0:
+                pair[start] = rank = ranks.get(piece[start:stop], -1) if stop else -1
+                if rank >= 0:
+                    waiting.append((rank, start))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
