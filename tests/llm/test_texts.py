@@ -1,4 +1,5 @@
 import hashlib
+import random
 import math
 import os
 import zlib
@@ -31,23 +32,51 @@ def test_tokens_equal_those_of_the_library_and_decode_to_the_text(spark, odd_tab
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+@pytest.fixture(scope="module")
+def known(ranks):
+    return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture(scope="module")
+def merges(ranks):
+    return byte_bpe.Merges(ranks)
+
+
+def encoded(texts, merges):
+    encoder = byte_bpe.Encoder(merges)
+    read = [encoder.read(text) for text in texts]
+    encoder.learn()
+    return [encoder.ids(numbers).tolist() for numbers in read]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.sampled_from("aabe th'sll \n\t\x1c  é\U0001f600<|endoftext|>12"), st.characters(exclude_categories=["Cs"]))))
-def test_any_text_is_cut_like_the_library_does(text):
-    ranks = queries.vocabulary() if not hasattr(test_any_text_is_cut_like_the_library_does, "ranks") else test_any_text_is_cut_like_the_library_does.ranks
-    test_any_text_is_cut_like_the_library_does.ranks = ranks
-    if not hasattr(test_any_text_is_cut_like_the_library_does, "known"):
-        test_any_text_is_cut_like_the_library_does.known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    import regex
+@given(st.lists(st.text(alphabet=st.one_of(st.sampled_from("aabe th'sll \n\t\x1c  é\U0001f600<|endoftext|>12"), st.characters(exclude_categories=["Cs"])))))
+def test_any_text_is_cut_like_the_library_does(known, merges, texts):
+    assert encoded(texts, merges) == [known.encode_ordinary(text) for text in texts]
+
 
-    own = [i for p in regex.findall(byte_bpe.SPLIT, text) for i in byte_bpe.encode_piece(p.encode(), ranks)]
-    assert own == test_any_text_is_cut_like_the_library_does.known.encode_ordinary(text)
+def test_long_pieces(known, merges):
+    texts = ["a" * 50_001, "abcab" * 9_000, "=" * 20_000, "thereinafter" * 3_000]
+    assert encoded(texts, merges) == [known.encode_ordinary(text) for text in texts]
 
 
-def test_long_pieces(ranks):
+def test_a_dearer_token_may_lead_to_a_cheaper_one():
+    draw = random.Random(3)
+    tokens = sorted({"".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(80)})
+    draw.shuffle(tokens)
+    ranks = {bytes([b]): b for b in range(256)} | {t.encode(): 256 + i for i, t in enumerate(tokens)}
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    for piece in ("a" * 50_001, "abcab" * 9_000, "=" * 20_000, "thereinafter" * 3_000):
-        assert byte_bpe.encode_piece(piece.encode(), ranks) == known.encode_ordinary(piece)
+    texts = ["".join(draw.choices("abc", k=draw.randint(1, 60))) for _ in range(500)]
+    assert encoded(texts, byte_bpe.Merges(ranks)) == [known.encode_ordinary(text) for text in texts]
+
+
+def test_output_batches_hold_every_text(known, merges, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BATCH_TOKENS", 5)
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 3)
+    encoder = byte_bpe.Encoder(merges)
+    for texts in (["one two three four five six", "", "seven", "eight nine"], ["", "one"], []):
+        out = [row for batch in encoder.batches(list(range(len(texts))), [encoder.read(t) for t in texts]) for row in batch.to_pylist()]
+        assert out == [{"id": i, "ids": known.encode_ordinary(t)} for i, t in enumerate(texts)]
 
 
 def _base_row(text):
