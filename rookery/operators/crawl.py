@@ -229,13 +229,14 @@ def expand_links(docs: DataFrame, parent: str, child: str) -> DataFrame:
     return rows.select(parent, F.col("idx").cast("int"), _string(F.col("item")).alias(child))
 
 
-def group_documents(latest: DataFrame, urls: DataFrame) -> DataFrame:
-    """Group documents at ``urls``: url, status, ok, items (the games).
+def group_documents(latest: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Group documents at ``urls``, or all there are: url, status, ok, items (the games).
 
     A group is good only when every game is valid; one bad game rejects it.
     """
-    wanted = urls.select("url").distinct()
-    docs = wanted.join(_doc_source(latest), "url", "left")
+    docs = _doc_source(latest)
+    if urls is not None:
+        docs = urls.select("url").distinct().join(docs, "url", "left")
     items = json_array(F.col("doc"), "$.games")
     docs = docs.select("url", "status", items.alias("items"))
     return docs.withColumn(

@@ -7,15 +7,18 @@ Each job takes the session and a folder holding ``responses`` and ``titles``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookery.functions.columns import DRAW_WORDS, opening_name, url_tail
 from rookery.operators.crawl import (
     GAME_FIELDS,
     PROFILE_COLUMNS,
     RETRYABLE_STATUSES,
     Crawl,
     first_seen,
+    group_documents,
+    group_games,
     latest_responses,
     profile_url,
     walk,
@@ -288,6 +291,63 @@ def player_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_summary(load_crawl(spark, tables_dir).games)
 
 
+def game_points(result: Column) -> Column:
+    """Points of a result word: 1 for a win, a half for a draw, else 0."""
+    return F.when(result == "win", 1.0).when(result.isin(*DRAW_WORDS), 0.5).otherwise(0.0)
+
+
+def standings(crawl: Crawl) -> DataFrame:
+    """Games, wins, points and rank of each player in each tournament.
+
+    Games are summed per group and player before groups meet the tournaments
+    that link to them. Ranks come from the number of players at each score, so
+    no tournament's players are gathered in one place.
+    """
+    sides = F.array(*(F.struct(F.lower(f"{s}.username").alias("player"), F.col(f"{s}.result").alias("result")) for s in ("white", "black")))
+    per_group = crawl.games.select("group_url", F.inline(sides)).groupBy("group_url", "player").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("result") == "win").alias("wins"), F.sum(game_points(F.col("result"))).alias("points")
+    )
+    rounds = crawl.round_links.select("tournament_url", "round_url").distinct()
+    groups = rounds.join(crawl.group_links.select("round_url", "group_url").distinct(), "round_url").select("tournament_url", "group_url").distinct()
+    sums = [F.sum(c).alias(c) for c in ("games", "wins", "points")]
+    table = groups.join(per_group, "group_url").groupBy("tournament_url", "player").agg(*sums)
+    above = Window.partitionBy("tournament_url").orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = table.groupBy("tournament_url", "points").agg(F.count(F.lit(1)).alias("n"))
+    ranks = ranks.select("tournament_url", "points", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return table.join(ranks, ["tournament_url", "points"]).select("tournament_url", "player", "games", "wins", "points", "rank")
+
+
+def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final table of every tournament that the crawl reaches."""
+    return standings(load_crawl(spark, tables_dir))
+
+
+def write_rated_games(responses: DataFrame, path: str) -> DataFrame:
+    """The games of all stored group documents in which both players have a
+    rating, written as a Parquet table and read back."""
+    games = group_games(group_documents(latest_responses(responses)))
+    games = games.where(F.col("white_rating").isNotNull() & F.col("black_rating").isNotNull())
+    games.write.parquet(path)
+    return responses.sparkSession.read.schema(games.schema).parquet(path)
+
+
+def success_by_rating_gap(games: DataFrame, step: int = 200) -> DataFrame:
+    """White's mean score per opening and rating difference, in steps of ``step``.
+
+    A difference beyond 64 bits has a null gap.
+    """
+    lead = F.try_subtract("white_rating", "black_rating")
+    gap = F.try_subtract(lead, F.pmod(lead, F.lit(step).cast("bigint")))
+    rows = games.select(opening_name(url_tail("eco")).alias("eco"), gap.alias("gap"), game_points(F.col("white.result")).alias("score"))
+    return rows.groupBy("eco", "gap").agg(F.count(F.lit(1)).alias("games"), F.avg("score").alias("score"))
+
+
+def opening_success_by_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How White scores in each opening against stronger and weaker players."""
+    responses = TableSource(spark, tables_dir).responses()
+    return success_by_rating_gap(write_rated_games(responses, work_dir(spark, "rated-games")))
+
+
 # --- Reference SQL ---------------------------------------------------------------------
 #
 # DuckDB statements of what the crawl jobs return, over views ``responses`` and
@@ -322,6 +382,11 @@ _GAME_COLS_SQL = """{'username': json_extract_string(g, '$.white.username'), 're
        {'username': json_extract_string(g, '$.black.username'), 'result': json_extract_string(g, '$.black.result')} AS black,
        json_extract_string(g, '$.eco') AS eco, json_extract_string(g, '$.pgn') AS pgn"""
 
+_RATING_COLS_SQL = """CASE WHEN json_type(g, '$.white.rating') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(g, '$.white.rating') AS BIGINT) END AS white_rating,
+           CASE WHEN json_type(g, '$.black.rating') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(g, '$.black.rating') AS BIGINT) END AS black_rating"""
+
 _PROFILE_OK_SQL = """status = 200 AND json_type(j) = 'OBJECT'
       AND json_type(j, '$.player_id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.username') = 'VARCHAR'
       AND json_type(j, '$.status') = 'VARCHAR' AND json_type(j, '$.country') = 'VARCHAR'
@@ -387,11 +452,7 @@ grp_ok AS (
     SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
            lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs),
 games AS (
-    SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL},
-           CASE WHEN json_type(g, '$.white.rating') IN ('BIGINT', 'UBIGINT')
-                THEN CAST(json_extract(g, '$.white.rating') AS BIGINT) END AS white_rating,
-           CASE WHEN json_type(g, '$.black.rating') IN ('BIGINT', 'UBIGINT')
-                THEN CAST(json_extract(g, '$.black.rating') AS BIGINT) END AS black_rating,
+    SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}, {_RATING_COLS_SQL},
            CASE WHEN json_type(g, '$.end_time') IN ('BIGINT', 'UBIGINT')
                 THEN to_timestamp(CAST(json_extract(g, '$.end_time') AS BIGINT)) END AS end_time
     FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))),
@@ -455,14 +516,15 @@ SELECT f.host, f.name, f.first_pos, CASE WHEN f.side_rank = 0 THEN 'white' ELSE
        p.player_id, p.username, p.title, p.status, p.country, p.followers, p.is_streamer, p.joined
 FROM firsts f JOIN profiles p ON p.url = f.host || '/player/' || f.name"""
 
-STREAMING_GROUP_DECODE_SQL = f"""WITH {DOCS_CTES},
+_ALL_GROUPS_CTES = f"""{DOCS_CTES},
 grp_docs AS (
     SELECT url, status,
            CASE WHEN status = 200 AND json_type(j, '$.games') = 'ARRAY' THEN json_extract(j, '$.games') END AS lst
     FROM docs),
 grp_ok AS (
     SELECT url, status, lst, coalesce(lst IS NOT NULL AND len(list_filter(json_extract(lst, '$[*]'),
-           lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs)
+           lambda g: NOT {_GAME_OK_SQL})) = 0, false) AS ok FROM grp_docs)"""
+STREAMING_GROUP_DECODE_SQL = f"""WITH {_ALL_GROUPS_CTES}
 SELECT url AS group_url, CAST(i AS INTEGER) AS idx, {_GAME_COLS_SQL}
 FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')}))"""
 STREAMING_PROFILE_INGEST_SQL = PROFILE_DECODE_SQL
@@ -526,3 +588,24 @@ SELECT name, count(*) AS rated_games,
        arg_max(rating, {{'k': end_time IS NOT NULL, 't': end_time, 'r': rating}}) AS last_rating,
        min(rating) AS min_rating, max(rating) AS max_rating
 FROM sides WHERE rating IS NOT NULL GROUP BY name"""
+
+_DRAWS_SQL = ", ".join(f"'{w}'" for w in DRAW_WORDS)
+TOURNAMENT_STANDINGS_SQL = f"""WITH {CRAWL_CTES},
+tournament_groups AS (
+    SELECT DISTINCT r.tournament_url, g.group_url FROM r_links r JOIN g_links g ON g.round_url = r.round_url),
+sides AS (
+    SELECT group_url, lower(white.username) AS player, white.result AS result FROM games
+    UNION ALL SELECT group_url, lower(black.username), black.result FROM games),
+totals AS (
+    SELECT tournament_url, player, count(*) AS games, count(*) FILTER (WHERE result = 'win') AS wins,
+           CAST(sum(CASE WHEN result = 'win' THEN 1 WHEN result IN ({_DRAWS_SQL}) THEN 0.5 ELSE 0 END) AS DOUBLE) AS points
+    FROM tournament_groups JOIN sides USING (group_url) GROUP BY tournament_url, player)
+SELECT *, rank() OVER (PARTITION BY tournament_url ORDER BY points DESC) AS rank FROM totals"""
+
+OPENING_SUCCESS_BY_RATING_GAP_SQL = f"""WITH {_ALL_GROUPS_CTES},
+games AS (
+    SELECT {_GAME_COLS_SQL}, {_RATING_COLS_SQL} FROM (SELECT url, i, e AS g FROM ({_sql_items('grp_ok', 'url')})))
+SELECT regexp_extract(regexp_extract(eco, '[^/]*$'), '^([^0-9]*)', 1) AS eco,
+       CAST(200 * floor((white_rating - black_rating) / 200) AS BIGINT) AS gap, count(*) AS games,
+       avg(CASE WHEN white.result = 'win' THEN 1 WHEN white.result IN ({_DRAWS_SQL}) THEN 0.5 ELSE 0 END) AS score
+FROM games WHERE white_rating IS NOT NULL AND black_rating IS NOT NULL GROUP BY 1, 2"""
