@@ -2,9 +2,8 @@
 
 Quantiles use Greenwald-Khanna summaries: partial summaries are merged after
 the shuffle, so no group's values are ever gathered in one place. Distinct
-counts and frequent openings are counted exactly with grouped aggregates that
-combine map-side; on these tables that is cheaper than sketches at the
-precision the error bounds need, and exact counts meet every bound.
+counts use HyperLogLog sketches. Frequent openings are counted exactly with a
+grouped aggregate that combines map-side, as there are few of them.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.edges import side_appearances
 from rookery.plans.analyses import load_graph
 from rookery.plans.sql import EDGES_CTE
 
-# The counting jobs below are exact, so their SQL states their rows exactly.
+# The exact distinct counts, which the estimates come close to.
 APPROX_DISTINCT_OPPONENTS_SQL = f"""WITH {EDGES_CTE}
 SELECT src AS id, count(DISTINCT dst) AS opponents FROM edges
 WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src"""
@@ -29,24 +27,23 @@ APPROX_TOP_OPENINGS_SQL = f"""WITH {EDGES_CTE}
 SELECT eco, count(*) AS count FROM edges WHERE eco IS NOT NULL GROUP BY eco
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM edges)"""
 
+# Sketches of 2 ** bits registers: standard errors of about 0.8% and 0.4%.
+OPPONENT_SKETCH_BITS, PLAYER_SKETCH_BITS = 14, 16
 # Quantile summaries keep the rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of distinct Black opponents per White account.
-
-    Counted exactly in two grouped steps: distinct (White, Black) pairs, then a
-    count per White name. Most accounts meet a handful of opponents, where one
-    hash collision in a HyperLogLog sketch already exceeds a 5% error, and a
-    1%-error sketch per account (about 12 KB) is larger than the pairs it would
-    summarise. Both steps combine map-side, so the busiest account's pairs are
-    spread over tasks by the pair key, not gathered in one.
+    """Estimated number of distinct Black opponents per White account.
+
+    One sketch per account and task goes through the shuffle, never the names
+    that it has seen. Sketches of accounts with few opponents are small and as
+    good as exact.
     """
     e = load_graph(spark, tables_dir).edges
     e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    pairs = e.select("src", "dst").distinct()
-    return pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("opponents"))
+    sketch = F.hll_sketch_agg("dst", F.lit(OPPONENT_SKETCH_BITS))
+    return e.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_estimate(sketch).alias("opponents"))
 
 
 def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,21 +74,15 @@ def approx_top_openings(spark: SparkSession, tables_dir: str, min_share: float =
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct accounts as White, as Black and overall.
+    """Estimated numbers of distinct accounts as White, as Black and overall.
 
-    Counted exactly: names are reduced to one row each with the colours they
-    played (a grouped aggregate combined map-side), then counted. Measured on
-    the test tables this is faster than HyperLogLog++ at the precision the
-    2% bound needs (0.5% standard error means three 65,536-register sketches
-    per task), and it has no error.
+    One sketch per colour and task is all that leaves the scan; the two colours'
+    sketches together give the overall number.
     """
-    a = side_appearances(load_graph(spark, tables_dir).edges).where(F.col("name").isNotNull())
-    white = F.col("side") == "white"
-    per_name = a.groupBy("name").agg(
-        F.max(white.cast("int")).alias("w"), F.max((~white).cast("int")).alias("b")
-    )
-    return per_name.agg(
-        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("whites"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("blacks"),
-        F.count(F.lit(1)).alias("players"),
+    e = load_graph(spark, tables_dir).edges
+    sketches = e.agg(*(F.hll_sketch_agg(c, F.lit(PLAYER_SKETCH_BITS)).alias(c) for c in ("src", "dst")))
+    return sketches.select(
+        F.hll_sketch_estimate("src").alias("whites"),
+        F.hll_sketch_estimate("dst").alias("blacks"),
+        F.hll_sketch_estimate(F.hll_union("src", "dst")).alias("players"),
     )

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
+from rookery import schemas
 from rookery.operators.graph import connected_components, hop_distance
 from rookery.operators.skew import salted_join
 from rookery.plans import analyses, approx
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -109,6 +110,26 @@ def test_distinct_players_within_bound(spark, folder, edge_rows):
         assert abs(est - exact) <= 0.02 * exact
 
 
+def test_distinct_counts_of_a_larger_table_within_bound(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    [exact] = duckdb_rows(folder, approx.APPROX_DISTINCT_PLAYERS_SQL)
+    [got] = approx.approx_distinct_players(spark, folder).collect()
+    for estimate, n in zip(got, exact):
+        assert abs(estimate - n) <= 0.02 * n
+    opponents = dict(duckdb_rows(folder, approx.APPROX_DISTINCT_OPPONENTS_SQL))
+    estimates = {r.id: r.opponents for r in approx.approx_distinct_opponents(spark, folder).collect()}
+    assert estimates.keys() == opponents.keys()
+    for name, n in opponents.items():
+        assert abs(estimates[name] - n) <= 0.05 * n
+
+
+def test_distinct_counts_without_games(spark, tmp_path):
+    spark.createDataFrame([], schemas.MATCHES).write.parquet(str(tmp_path / "matches.parquet"))
+    spark.createDataFrame([], schemas.PLAYERS).write.parquet(str(tmp_path / "players.parquet"))
+    assert [tuple(r) for r in approx.approx_distinct_players(spark, str(tmp_path)).collect()] == [(0, 0, 0)]
+    assert approx.approx_distinct_opponents(spark, str(tmp_path)).collect() == []
+
+
 def test_top_openings_within_bound(spark, folder, edge_rows):
     n = len(edge_rows)
     exact = Counter(e for _, _, e in edge_rows if e is not None)
