@@ -99,7 +99,8 @@ def stop_at_missing_profile(crawl: Crawl) -> DataFrame:
     host with a player lacking a profile.
 
     The first failing position is found per group before games meet the paths:
-    the least prefix of each group joined to its failing games' indexes.
+    the least prefix of each group joined to its failing games' indexes. Paths
+    that start after it are gone before they bring in any game text.
     """
     reached = crawl.group_paths().select("host", "group_url").distinct().join(crawl.games, "group_url")
     failing = reached.select("host", "group_url", "idx").join(
@@ -107,8 +108,10 @@ def stop_at_missing_profile(crawl: Crawl) -> DataFrame:
     )
     first = crawl.first_group_paths().join(failing, ["host", "group_url"])
     stop = first.groupBy("host").agg(F.min(F.concat("prefix", F.array("idx"))).alias("stop_pos"))
-    paths = crawl.game_paths().join(stop, "host", "left")
-    return paths.where(F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))).drop("stop_pos")
+    groups = crawl.group_paths().join(stop, "host", "left")
+    groups = groups.where(F.col("stop_pos").isNull() | (F.col("prefix") <= F.slice("stop_pos", 1, 5)))
+    paths = groups.join(crawl.games, "group_url").withColumn("pos", F.concat("prefix", F.array("idx")))
+    return paths.where(F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))).drop("stop_pos", "prefix")
 
 
 def games_until_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,13 +187,14 @@ def first_seen_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_kept_games(crawl: Crawl, n: int = EXPORT_SIZE, dedupe: bool = False) -> DataFrame:
     """The first ``n`` kept games by (pos, host): a distributed top-k.
 
-    With ``dedupe`` every game counts once, at its first path.
+    With ``dedupe`` every game counts once, at its first path. Positions alone
+    decide, so only the chosen games bring their text along.
     """
-    if dedupe:
-        rows = crawl.first_game_paths().join(crawl.known_games(), ["host", "group_url", "idx"], "left_semi")
-    else:
-        rows = crawl.kept_game_paths()
-    return rows.orderBy("pos", "host").limit(n)
+    keys = ["host", "group_url", "idx"]
+    paths = crawl.first_game_paths() if dedupe else crawl.game_paths()
+    top = paths.select(*keys, "pos").join(crawl.known_games(), keys, "left_semi").orderBy("pos", "host").limit(n)
+    chosen = top.join(crawl.games.select("group_url", "idx", *GAME_FIELDS), ["group_url", "idx"])
+    return chosen.orderBy("pos", "host")
 
 
 def first_games_in_crawl_order(spark: SparkSession, tables_dir: str) -> DataFrame:
