@@ -18,8 +18,8 @@ from rookery.sources.workspace import checkpoint_root
 
 #: A line is reported when at least one game in so many starts with it.
 GAMES_PER_LINE = 1000
-#: Moves by which lines grow in one pass over the games.
-PLIES_PER_PASS = 8
+#: Moves of the lines that the first pass over the games counts; each pass doubles them.
+FIRST_PLIES = 8
 
 # Leading lines of a game text that are blank or tags.
 _TAG_LINES = r"^(?:[ \t]*(?:\r\n|\r|\n)|\[[^\r\n]*(?:\r\n|\r|\n|$))+"
@@ -48,23 +48,26 @@ FROM starts GROUP BY ALL HAVING 1000 * count(*) >= (SELECT count(*) FROM games W
 def opening_lines(matches: DataFrame, games_per_line: int = GAMES_PER_LINE) -> DataFrame:
     """Every sequence of first moves that enough games start with, and its results.
 
-    A line can only be common if all its shorter starts are, so lines grow a few
-    moves at a time and only games on a common line go on. Games on different
+    A line can only be common if all its shorter starts are, so lines double
+    in length with each pass and only games on a common line go on. Games of equal
+    moves are one row with a count. Games on different
     lines of one length are different games: a length has at most
     ``games_per_line`` common lines, which are broadcast.
     """
     checkpoint_root(matches.sparkSession)
     games = matches.select(game_moves(F.col("pgn")).alias("moves"), is_win("white.result").alias("white"), is_win("black.result").alias("black"))
-    games = games.where(F.size("moves") > 0).checkpoint(eager=True)
-    total = games.count()
+    games = games.where(F.size("moves") > 0).groupBy("moves").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("white").alias("white"), F.count_if("black").alias("black")
+    ).checkpoint(eager=True)
+    total = games.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     start = lambda ply: F.array_join(F.slice("moves", F.lit(1), ply), " ")
     found, live, reached = [], games, 0
     while True:
-        last = reached + PLIES_PER_PASS
+        last = max(FIRST_PLIES, 2 * reached)
         plies = F.sequence(F.lit(reached + 1), F.least(F.size("moves"), F.lit(last)))
-        grown = live.where(F.size("moves") > reached).select("white", "black", "moves", F.explode(plies).alias("ply"))
+        grown = live.where(F.size("moves") > reached).select("n", "white", "black", "moves", F.explode(plies).alias("ply"))
         counts = grown.groupBy(start(F.col("ply")).alias("line"), "ply").agg(
-            F.count(F.lit(1)).alias("games"), F.count_if("white").alias("white_wins"), F.count_if("black").alias("black_wins")
+            F.sum("n").alias("games"), F.sum("white").alias("white_wins"), F.sum("black").alias("black_wins")
         )
         found.append(counts.where(F.col("games") * games_per_line >= total).checkpoint(eager=True))
         longest = found[-1].where(F.col("ply") == last).select(F.col("line").alias("common"))
