@@ -56,9 +56,10 @@ def opening_lines(matches: DataFrame, games_per_line: int = GAMES_PER_LINE) -> D
     """
     checkpoint_root(matches.sparkSession)
     games = matches.select(game_moves(F.col("pgn")).alias("moves"), is_win("white.result").alias("white"), is_win("black.result").alias("black"))
-    games = games.where(F.size("moves") > 0).groupBy("moves").agg(
+    games = games.groupBy("moves").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("white").alias("white"), F.count_if("black").alias("black")
     ).checkpoint(eager=True)
+    games = games.where(F.size("moves") > 0)  # only now: pushed below the checkpoint, it would parse every text twice
     total = games.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     start = lambda ply: F.array_join(F.slice("moves", F.lit(1), ply), " ")
     found, live, reached = [], games, 0
