@@ -4,10 +4,9 @@ Lines are normalised and hashed, and for each host the distinct documents that
 hold a line are counted. Lines above a limit are boilerplate and are removed;
 documents of which too little is left are rejected.
 
-Copies of one document are not distinct documents. They are told apart by the
-lines around: a document counts under the smallest line hash that it has beside
-the line itself, which near copies share and unrelated documents do not. A text
-with a thousand copies so keeps its lines, for deduplication to deal with.
+Copies of one document are not distinct documents: texts with the same set of
+lines count once, so a text with a thousand copies keeps its lines, for
+deduplication to deal with. Texts that differ in any line are distinct.
 """
 
 from __future__ import annotations
@@ -66,18 +65,17 @@ def _line_key(host: Column, line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Each document's lines: ``id, key, chars`` and another line's key, ``beside``."""
+    """Each document's lines: ``id, key, chars`` and the document's set of lines, ``lines_key``."""
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
     filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
     rows = docs.select(F.col(id_col).alias("id"), F.transform(filled, lambda x: F.struct(_line_key(host, x).alias("key"), F.length(x).alias("chars"))).alias("lines"))
-    rows = rows.withColumn("least", F.slice(F.array_sort(F.array_distinct("lines.key")), 1, 2)).select("id", "least", F.explode("lines").alias("line"))
-    beside = F.when(F.get("least", F.lit(0)) != F.col("line.key"), F.get("least", F.lit(0))).otherwise(F.get("least", F.lit(1)))
-    return rows.select("id", "line.key", "line.chars", beside.alias("beside"))
+    rows = rows.select("id", F.xxhash64(F.array_sort(F.array_distinct("lines.key"))).alias("lines_key"), F.explode("lines").alias("line"))
+    return rows.select("id", "line.key", "line.chars", "lines_key")
 
 
 def common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Keys of lines in more than ``max_documents`` distinct documents of a host."""
-    return lines.select("key", "beside").distinct().groupBy("key").count().where(F.col("count") > max_documents).select("key")
+    return lines.select("key", "lines_key").distinct().groupBy("key").count().where(F.col("count") > max_documents).select("key")
 
 
 def judge(

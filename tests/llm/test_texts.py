@@ -114,6 +114,17 @@ def test_common_lines_go_copies_stay(spark):
     assert line_rules.judge(df.limit(0)).count() == 0 == line_rules.clean(df.limit(0)).count()
 
 
+@pytest.mark.parametrize("pages, shared", [(100, 10), (1000, 30)])
+def test_lines_that_come_in_blocks_are_common(spark, pages, shared):
+    block = "\n".join(f"menu{k} entry{k}" for k in range(shared))
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(12 if i % 2 else 300))  # made-up text, different for each i
+    df = spark.createDataFrame([(i, f"{block}\n{own(i)}", "a") for i in range(pages)], "doc_id long, text string, source string")
+    lines = line_rules._lines(df, "doc_id", "text", "source")
+    assert line_rules.common_lines(lines, line_rules.MAX_DOCUMENTS).count() == shared
+    clean = {r.doc_id: r.text for r in line_rules.clean(df).collect()}
+    assert all(clean[i] == own(i) for i in range(0, pages, 2))
+
+
 def test_licenses_are_found_however_they_are_wrapped(spark):
     grant = license_scan.TEMPLATES["mit-grant"]
     wrapped = "\n".join(" * " + " ".join(grant.upper().split()[i : i + 9]) for i in range(0, 80, 9))
