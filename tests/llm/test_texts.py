@@ -144,6 +144,25 @@ def test_licenses_match_a_plain_search(spark, tables):
     assert expected and expected <= found
 
 
+def test_usual_wordings_of_common_licenses(spark):
+    expected = {
+        "Copyright 2020 Some Name. All rights reserved.": {"all-rights-reserved"},
+        "Licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or": {"gpl-2.0"},
+        "This file is distributed under the GNU Lesser General Public Licence v2.1": {"lgpl-2.1"},
+        "You may use it under the AGPLv3.": {"agpl-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"cc-by-sa-4.0"},
+        "Text is available under CC BY 4.0": {"cc-by-4.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2.0"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": {"bsd-grant"},
+        "All rights are reserved for members": set(),
+    }
+    df = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.find_licenses(df).collect()}
+    assert found == {(i, name) for i, names in enumerate(expected.values()) for name in names}
+
+
 def test_quality_of_held_out_documents(spark, tables):
     labels = {r.doc_id: r.quality for r in read(spark, tables, "labels").collect()}
     rows = queries.quality_scores(spark, tables).collect()
