@@ -62,6 +62,17 @@ def test_mixed_sample_has_the_target_shares(spark):
     assert source_mix.mix(rows.limit(0), {"source": {"small": 1}}, "id").count() == 0
 
 
+def test_rare_documents_do_not_hold_back_the_others(spark):
+    n = F.col("id")
+    lang = F.when((n % 2 == 0) & (n > 0), "en").otherwise("de")
+    rows = spark.range(20_000).select("id", F.when(n % 2 == 0, "a").otherwise("b").alias("source"), F.when(n % 10 == 1, "en").otherwise(lang).alias("lang"), F.lit(5).alias("n_tokens"))
+    mixed = source_mix.mix(rows, {"source": {"a": 1, "b": 1}, "lang": {"en": 0.55, "de": 0.45}}, "id")  # one document is "a" and "de"
+    assert mixed.where("sampled").count() > 0.8 * 20_000
+    scarce = rows.withColumn("source", F.when(n % 500 == 0, "rare").otherwise(F.col("source")))
+    found = {r.source: r["count"] for r in source_mix.mix(scarce, {"source": {"a": 1, "b": 1, "rare": 1}}, "id").where("sampled").groupBy("source").count().collect()}
+    assert found["rare"] == 40 and sum(found.values()) == pytest.approx(5000, rel=0.05) and found["a"] == pytest.approx(found["b"], rel=0.1)
+
+
 def test_every_document_has_a_weight(spark, odd_tables):
     rows = queries.mixed_sources(spark, odd_tables).collect()
     assert len(rows) == read(spark, odd_tables, "documents").count()
