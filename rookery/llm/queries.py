@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import byte_bpe, lattice_lm, license_scan, line_rules, quality_model, shards, source_mix, text_dedup, vector_dedup, warc
+from rookery.llm import byte_bpe, filter_audit, hard_negatives, lattice_lm, license_scan, line_rules, quality_model, shards, source_mix, text_dedup, vector_dedup, warc
 from rookery.llm.common import read
 from rookery.sources.workspace import work_dir
 
@@ -123,3 +123,17 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = shards.assign_shards(rows, "doc_id", 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("bigint"), "grown_shard")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with noise in the labels:
+    every seventh row takes the next of the ten labels."""
+    rows = read(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select(F.col("vec_id").alias("id"), label.alias("label"), hard_negatives.quantised(F.col("embedding")).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    return filter_audit.audit_texts(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
