@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import byte_bpe, filter_audit, hard_negatives, lattice_lm, license_scan, line_rules, quality_model, shards, source_mix, text_dedup, vector_dedup, warc
+from rookery.llm import byte_bpe, filter_audit, hard_negatives, lattice_lm, license_scan, line_rules, personal_data, personal_data_examples, quality_model, shards, source_mix, text_dedup, vector_dedup, warc
 from rookery.llm.common import read
 from rookery.sources.workspace import work_dir
 
@@ -137,3 +137,14 @@ def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five document filters remove in every order, per source."""
     return filter_audit.audit_texts(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the fixed
+    patterns find, and all spans, those of the learned model included."""
+    model = personal_data.train(personal_data_examples.labelled_texts())
+    found = personal_data.find_personal_data(read(spark, tables_dir, "documents"), model)
+    fixed = F.filter("spans", lambda s: ~s["learned"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(fixed).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
