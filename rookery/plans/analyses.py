@@ -29,7 +29,9 @@ from rookery.operators.edges import (
 from rookery.operators.graph import Graph, in_degrees, out_degrees, page_rank, triplets
 from rookery.operators.skew import balanced_join
 from rookery.plans.sql import EDGES_CTE, GRAPH_CTES, VERTICES_CTE
+from rookery.sources.results import publish
 from rookery.sources.tables import TableSource
+from rookery.sources.workspace import work_dir
 
 COHORT_CUTOFF = "2015-09-12 00:00:00"
 
@@ -71,8 +73,9 @@ def opening_counts(g: Graph, text: str = "Sicilian") -> DataFrame:
     return ranked(count_by(with_opening(g.edges.select("eco"), text), "eco"), "count", "eco")
 
 
-def sicilian_opening_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return opening_counts(load_graph(spark, tables_dir), "Sicilian")
+def sicilian_opening_counts(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The opening counts of the Sicilian lines, also written to result folder q1."""
+    return publish(opening_counts(load_graph(spark, tables_dir), "Sicilian"), "q1", results_dir)
 
 
 OPENING_COUNTS_ALL_SQL = f"""WITH {EDGES_CTE}
@@ -96,8 +99,9 @@ def follower_ranking_of(g: Graph) -> DataFrame:
     return ranked(max_per_key(g.vertices, "id", "followers", "max_followers"), "max_followers", "id")
 
 
-def follower_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follower_ranking_of(load_graph(spark, tables_dir))
+def follower_ranking(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The follower ranking, also written to result folder q2."""
+    return publish(follower_ranking_of(load_graph(spark, tables_dir)), "q2", results_dir)
 
 
 # --- Triplets and the analyses on them ----------------------------------------
@@ -135,8 +139,9 @@ def country_matchups_of(g: Graph, white: str = "US", black: str = "ES") -> DataF
     )
 
 
-def country_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_matchups_of(load_graph(spark, tables_dir))
+def country_matchups(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The country matchups, also written to result folder q3, in parallel since they grow with the games."""
+    return publish(country_matchups_of(load_graph(spark, tables_dir)), "q3", results_dir, single_file=False)
 
 
 WHITE_JOIN_COHORTS_SQL = f"""WITH {GRAPH_CTES}
@@ -162,8 +167,9 @@ def white_cohorts(g: Graph, cutoff: str = COHORT_CUTOFF) -> DataFrame:
     return early.groupBy(join_year("w_joined").alias("date")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def white_join_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return white_cohorts(load_graph(spark, tables_dir))
+def white_join_cohorts(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The registration cohorts, also written to result folder q4."""
+    return publish(white_cohorts(load_graph(spark, tables_dir)), "q4", results_dir)
 
 
 # --- Degrees ------------------------------------------------------------------------
@@ -180,18 +186,18 @@ def degree_rankings(g: Graph) -> tuple[DataFrame, DataFrame]:
     return ranked(in_degrees(g), "inDegree", "id"), ranked(out_degrees(g), "outDegree", "id")
 
 
-def black_game_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Games played as Black per name, most first."""
-    return ranked(in_degrees(load_graph(spark, tables_dir)), "inDegree", "id")
+def black_game_ranking(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Games played as Black per name, most first; starts result folder q5 anew."""
+    return publish(ranked(in_degrees(load_graph(spark, tables_dir)), "inDegree", "id"), "q5", results_dir)
 
 
 WHITE_GAME_RANKING_SQL = f"""WITH {EDGES_CTE}
 SELECT src AS id, CAST(count(*) AS INTEGER) AS "outDegree" FROM edges GROUP BY src"""
 
 
-def white_game_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Games played as White per name, most first."""
-    return ranked(out_degrees(load_graph(spark, tables_dir)), "outDegree", "id")
+def white_game_ranking(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Games played as White per name, most first; added to result folder q5."""
+    return publish(ranked(out_degrees(load_graph(spark, tables_dir)), "outDegree", "id"), "q5", results_dir, mode="append")
 
 
 PLAYER_DEGREE_SUMMARY_SQL = f"""WITH {EDGES_CTE}
@@ -245,8 +251,9 @@ def player_importance(g: Graph, reset: float = 0.15, tol: float = 0.05) -> DataF
     return ranked(rows.join(ranks, "id").select(*g.vertices.columns, "pagerank"), "pagerank", "id")
 
 
-def player_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_importance(load_graph(spark, tables_dir))
+def player_pagerank(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """PageRank of every profile, also written to result folder q6."""
+    return publish(player_importance(load_graph(spark, tables_dir)), "q6", results_dir)
 
 
 # --- Outcomes ---------------------------------------------------------------------------
@@ -265,8 +272,9 @@ def outcome_shares_of(g: Graph) -> DataFrame:
     return ranked(shares.select("w_result", "b_result", "count", "percentage", "result"), "count", "result")
 
 
-def outcome_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outcome_shares_of(load_graph(spark, tables_dir))
+def outcome_shares(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The outcome shares, also written to result folder q7."""
+    return publish(outcome_shares_of(load_graph(spark, tables_dir)), "q7", results_dir)
 
 
 OPENING_OUTCOME_SHARES_SQL = f"""WITH {EDGES_CTE}
@@ -405,17 +413,12 @@ def result_check(edges: DataFrame) -> DataFrame:
     return edges.withColumn("check", check)
 
 
-def pgn_result_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Games per check value (see ``result_check``)."""
-    checked = result_check(load_graph(spark, tables_dir).edges.select("final_result", "w_result", "b_result"))
-    return checked.groupBy("check").agg(F.count(F.lit(1)).alias("games"))
-
-
-def quarantine_disagreeing_games(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Write the games whose text and result words disagree to ``folder``; return the counts."""
-    edges = load_graph(spark, tables_dir).edges
-    checked = result_check(edges)
-    checked.where(F.col("check") == "disagree").drop("check").write.mode("errorifexists").parquet(folder)
+def pgn_result_consistency(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Games per check value (see ``result_check``). The games whose text and
+    result words disagree are written to ``quarantine_dir`` as Parquet."""
+    checked = result_check(load_graph(spark, tables_dir).edges)
+    disagree = checked.where(F.col("check") == "disagree").drop("check")
+    disagree.write.mode("errorifexists").parquet(quarantine_dir or work_dir(spark, "disagreeing-games"))
     return checked.groupBy("check").agg(F.count(F.lit(1)).alias("games"))
 
 

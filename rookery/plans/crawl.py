@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.columns import DRAW_WORDS, opening_name, url_tail
+from rookery.functions.columns import DRAW_WORDS, game_points, opening_name, url_tail
 from rookery.operators.crawl import (
     GAME_FIELDS,
     PROFILE_COLUMNS,
@@ -252,12 +252,14 @@ def resume_export(crawl: Crawl, known_names: DataFrame, output_dir: str, n: int
     return new
 
 
-def resume_crawl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume the export given the players table as the profiles already written."""
+def resume_crawl_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resume the export given the players table as the profiles already written.
+
+    The new profiles are appended to those under ``output_dir``, by default a new folder."""
     src = TableSource(spark, tables_dir)
     crawl = walk(src.responses(), src.titles(), materialize=True)
     known = src.players().where(F.col("username").isNotNull()).select(F.lower("username").alias("name"))
-    return resume_export(crawl, known, work_dir(spark, "dataset"))
+    return resume_export(crawl, known, output_dir or work_dir(spark, "dataset"))
 
 
 def rating_summary(games: DataFrame) -> DataFrame:
@@ -295,11 +297,6 @@ def player_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_summary(load_crawl(spark, tables_dir).games)
 
 
-def game_points(result: Column) -> Column:
-    """Points of a result word: 1 for a win, a half for a draw, else 0."""
-    return F.when(result == "win", 1.0).when(result.isin(*DRAW_WORDS), 0.5).otherwise(0.0)
-
-
 def standings(crawl: Crawl) -> DataFrame:
     """Games, wins, points and rank of each player in each tournament.
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.columns import player_key
-from rookery.operators.edges import is_win
+from rookery.operators.circles import core_numbers, reach
+from rookery.operators.edges import is_win, to_edges
 from rookery.operators.graph import undirected_pairs
 from rookery.operators.skew import balanced_join
 from rookery.plans.sql import EDGES_CTE
@@ -23,12 +24,14 @@ FIRST_PLIES = 8
 
 # Leading lines of a game text that are blank or tags.
 _TAG_LINES = r"^(?:[ \t]*(?:\r\n|\r|\n)|\[[^\r\n]*(?:\r\n|\r|\n|$))+"
+# Java keeps every repeat of a plain group on its stack; a possessive one takes any number of lines.
+_ALL_TAG_LINES = _TAG_LINES + "+"
 _RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
 
 
 def game_moves(pgn: Column) -> Column:
     """The moves of a game text as written, without tags, comments, move numbers and result."""
-    text = F.regexp_replace(F.regexp_replace(pgn, _TAG_LINES, ""), r"\{[^}]*\}", " ")
+    text = F.regexp_replace(F.regexp_replace(pgn, _ALL_TAG_LINES, ""), r"\{[^}]*\}", " ")
     tokens = F.transform(F.split(text, r"[ \t\r\n]+"), lambda t: F.regexp_replace(t, r"^[0-9]+\.+", ""))
     return F.filter(tokens, lambda t: ~t.isin("", *_RESULTS))
 
@@ -122,3 +125,16 @@ def opponent_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How closely knit each account's circle is: trios who have all played each other."""
     games = TableSource(spark, tables_dir).matches()
     return count_triangles(games.select(player_key("white.username").alias("src"), player_key("black.username").alias("dst")))
+
+
+# --- The network of opponents -----------------------------------------------------------
+
+
+def player_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each account sits in the dense core of the playing network."""
+    return core_numbers(to_edges(TableSource(spark, tables_dir).matches()).select("src", "dst"))
+
+
+def player_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many accounts each account reaches within one to four games."""
+    return reach(to_edges(TableSource(spark, tables_dir).matches()).select("src", "dst"))

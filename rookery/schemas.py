@@ -57,11 +57,40 @@ TITLES = T.StructType(
     ]
 )
 
+def _timed_side() -> T.StructType:
+    fields = [("username", T.StringType()), ("rating", T.LongType()), ("result", T.StringType())]
+    return T.StructType([T.StructField(*f) for f in fields])
+
+
+# Finished games of an archive, with their end time and the players' ratings.
+BLITZ_GAMES = T.StructType(
+    [
+        T.StructField("game_id", T.LongType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("white", _timed_side()),
+        T.StructField("black", _timed_side()),
+        T.StructField("eco", T.StringType()),
+    ]
+)
+
+# Profiles as fetched over time.
+PROFILE_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("username", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("followers", T.LongType()),
+    ]
+)
+
 TABLES = {
     "matches": MATCHES,
     "players": PLAYERS,
     "responses": RESPONSES,
     "titles": TITLES,
+    "blitz_games": BLITZ_GAMES,
+    "profile_snapshots": PROFILE_SNAPSHOTS,
 }
 
 # Result folders written by the report job and read back by the chart job.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery import schemas
+from rookery.sources.results import versions
 from rookery.sources.workspace import path_exists, path_is_directory
 
 
@@ -22,12 +23,12 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str | None = None) -
 
     ``fmt`` is 'parquet' or 'json'; by default it follows the file extension.
     JSON is read PERMISSIVE without a corrupt-record column, so an unreadable
-    line becomes an all-null row.
+    line becomes an all-null row. Of a replaced export, the current version is read.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "json")
     reader = spark.read.schema(schema)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
+        return reader.option("mode", "PERMISSIVE").json((versions(spark, path) or [path])[-1])
     return reader.parquet(path)
 
 

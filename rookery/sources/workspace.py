@@ -76,13 +76,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to a folder reached its end, as its success marker says.
+
+    Where the session writes no markers, every folder counts as complete.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return not conf.getBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True) or path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_batch_once(df, folder: str) -> bool:
     """Write a batch as Parquet unless a committed write of it is there.
 
-    Each attempt has a folder of its own, and readers take the last one
-    (``batch_paths``). A batch replayed after a crash, or where the store keeps
-    no ``_SUCCESS`` markers, so replaces its earlier attempt, and nothing is
-    deleted. Returns whether rows were written.
+    Each attempt has a folder of its own, and readers take the last complete one
+    (``batch_paths``). A batch replayed after a crash so replaces its earlier
+    attempt, and nothing is deleted. Returns whether rows were written.
     """
     spark = df.sparkSession
     attempts = list_dirs(spark, folder)
@@ -93,6 +101,9 @@ def write_batch_once(df, folder: str) -> bool:
 
 
 def batch_paths(spark: SparkSession, path: str) -> list[str]:
-    """The last attempt of every batch folder under ``path``."""
-    found = ((batch, list_dirs(spark, f"{path}/{batch}")) for batch in list_dirs(spark, path))
-    return [f"{path}/{batch}/{attempts[-1]}" for batch, attempts in found if attempts]
+    """The last complete attempt of every batch folder under ``path``."""
+    out = []
+    for batch in list_dirs(spark, path):
+        attempts = (f"{path}/{batch}/{name}" for name in reversed(list_dirs(spark, f"{path}/{batch}")))
+        out += next(([a] for a in attempts if is_complete(spark, a)), [])
+    return out
