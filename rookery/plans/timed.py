@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.columns import game_points, player_key
+from rookery.functions.columns import game_points, opening_name, player_key, url_tail
+from rookery.operators.affinity import likely_next
 from rookery.operators.edges import to_edges
 from rookery.operators.strength import fit_strengths, rating_days, scored_sides
 from rookery.sources.tables import TableSource
@@ -118,3 +119,29 @@ def profile_as_of_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     side = lambda s: F.first(F.when(F.col("side") == s, F.struct("name", "found")), ignorenulls=True).alias(s)
     columns = [c for s in ("white", "black") for c in (F.col(f"{s}.name").alias(s), *(F.col(f"{s}.found.{f}").alias(f"{s}_{f}") for f in PROFILE_FIELDS))]
     return found.groupBy("game_id").agg(F.first("at").alias("end_time"), side("white"), side("black")).select("game_id", "end_time", *columns)
+
+
+# --- Openings an account may take up --------------------------------------------------------
+
+#: Whole days before the newest game that are not learned from.
+DAYS_AHEAD = 6
+
+
+def white_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The opening of every timed game by the account that played White: ``name, eco, end_time, cut``.
+
+    ``cut`` is midnight UTC, ``DAYS_AHEAD`` days before the day of the newest game.
+    """
+    games = timed_games(spark, tables_dir)
+    day = 86_400
+    newest = TableSource(spark, tables_dir).table("blitz_games").select(F.max(F.unix_seconds("end_time"))).scalar()
+    cut = F.timestamp_seconds((F.floor(newest / day) - DAYS_AHEAD) * day)
+    sides = games.select(player_key("white.username").alias("name"), opening_name(url_tail("eco")).alias("eco"), "end_time", cut.alias("cut"))
+    return sides.where("name is not null and eco <> ''")
+
+
+def opening_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five openings that each account hasn't played as White but is likely to take up."""
+    checkpoint_root(spark)
+    before = white_openings(spark, tables_dir).where("end_time < cut")
+    return likely_next(before.groupBy("name", "eco").agg(F.count(F.lit(1)).alias("games")))

@@ -3,13 +3,14 @@
 import bisect
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from rookery.functions.columns import DRAW_WORDS
 from rookery.operators import strength
+from rookery.operators.affinity import likely_next
 from rookery.plans import timed
 from rookery.sources.tables import TableSource
 
@@ -150,3 +151,29 @@ def test_games_get_the_last_profile_fetched_before_their_end(spark, folder, requ
     found = [tuple(r) for r in timed.profile_as_of_game(spark, path).collect()]
     assert len(found) == len(expected) and set(found) == expected
     assert any(r[3] is not None for r in found)
+
+
+def test_openings_taken_up_later_are_foreseen_better_than_by_popularity(spark, data_root):
+    path = f"{data_root}/sf0.1"
+    rows = timed.white_openings(spark, path).selectExpr("name", "eco", "end_time < cut").collect()
+    games, played = Counter(eco for _, eco, early in rows if early), defaultdict(set)
+    for name, eco, early in rows:
+        if early:
+            played[name].add(eco)
+    taken_up = {(name, eco) for name, eco, early in rows if not early and name in played and eco in games} - {(n, e) for n in played for e in played[n]}
+    popular = {(n, e) for n in played for e in [e for e, _ in games.most_common() if e not in played[n]][:5]}
+    ranks, found = defaultdict(list), set()
+    for r in timed.opening_affinity(spark, path).collect():
+        assert r.eco in games and r.eco not in played[r.name]
+        ranks[r.name].append(r.rank)
+        found.add((r.name, r.eco))
+    assert all(sorted(ranks[n]) == list(range(1, 1 + min(5, len(games) - len(played[n])))) for n in played)
+    assert len(taken_up) >= 100 and len(found & taken_up) > 2 * len(popular & taken_up)
+
+
+def test_few_openings_leave_few_to_take_up(spark):
+    # made-up accounts: one has played everything
+    rows = [("a", "x", 3), ("a", "y", 1), ("a", "z", 1), ("b", "x", 2), ("b", "y", 2), ("c", "x", 1)]
+    df = spark.createDataFrame(rows, "name string, eco string, games long")
+    assert sorted((r.name, r.rank) for r in likely_next(df).collect()) == [("b", 1), ("c", 1), ("c", 2)]
+    assert likely_next(df.limit(0)).count() == 0
