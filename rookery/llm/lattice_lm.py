@@ -71,34 +71,57 @@ def _log_sum(x: np.ndarray) -> np.ndarray:
         return top + np.log(np.exp(x - top[:, None]).sum(1))
 
 
+def _ending(text: np.ndarray, pieces: Pieces, first: int, last: int, longest: int) -> np.ndarray:
+    """The pieces that end at the places ``first`` + 1 to ``last`` of each row, by place, then length less 1."""
+    start = max(0, first + 1 - longest)
+    part = text[:, start:last].astype(np.uint64)
+    width = last - start
+    found = np.full((len(text), width + 1, longest), len(pieces.log) - 1, np.int32)
+    key = np.zeros((len(text), width), np.uint64)
+    for size in range(1, min(longest, width) + 1):
+        key = key[:, : width - size + 1] * _BASE + part[:, size - 1 :] + np.uint64(1)
+        found[:, size:, size - 1] = pieces.find(key)
+    return found[:, first + 1 - start :]
+
+
 def _lattice(text: np.ndarray, pieces: Pieces, fit: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log likelihood of each row of a byte table and, to fit, how often they use each piece."""
+    """Log likelihood of each row of a byte table and, to fit, how often they use each piece.
+
+    Pieces are looked up for a stretch of places at a time, so a very long word takes
+    a few numbers a byte and not a table of all its pieces.
+    """
     n, length = text.shape
     longest = min(length, pieces.longest)
-    found = np.full((n, length + 1, longest), len(pieces.log) - 1, np.int32)  # by end, then length less 1
-    key = np.zeros((n, length), np.uint64)
-    for size in range(1, longest + 1):
-        key = key[:, : length - size + 1] * _BASE + text[:, size - 1 :] + np.uint64(1)
-        found[:, size:, size - 1] = pieces.find(key)
-    scores = pieces.log[found]
+    stretch = max(longest, _CELLS // (n * longest))
     forward = np.full((n, length + 1), -np.inf)
     forward[:, 0] = 0
-    for end in range(1, length + 1):
-        reach = min(end, longest)
-        forward[:, end] = _log_sum(forward[:, end - reach : end][:, ::-1] + scores[:, end, :reach])
-    total = forward[:, length]
+    for a in range(0, length, stretch):
+        b = min(length, a + stretch)
+        found = _ending(text, pieces, a, b, longest)
+        scores = pieces.log[found]
+        for end in range(a + 1, b + 1):
+            reach = min(end, longest)
+            forward[:, end] = _log_sum(forward[:, end - reach : end][:, ::-1] + scores[:, end - a - 1, :reach])
+    total = forward[:, length].copy()
     if not fit:
         return total, None
     backward = np.full((n, length + 1), -np.inf)
     backward[:, length] = 0
-    sizes = np.arange(longest)
-    for start in range(length - 1, -1, -1):
-        reach = sizes[: min(length - start, longest)]
-        backward[:, start] = _log_sum(backward[:, start + 1 + reach] + scores[:, start + 1 + reach, reach])
-    used = np.zeros(len(pieces.log))
-    for size in range(1, longest + 1):
-        share = np.exp(forward[:, : length + 1 - size] + scores[:, size:, size - 1] + backward[:, size:] - total[:, None])
-        used += np.bincount(found[:, size:, size - 1].ravel(), share.ravel(), len(used))
+    sizes, used = np.arange(longest), np.zeros(len(pieces.log))
+    for a in reversed(range(0, length, stretch)):
+        b = min(length, a + stretch)
+        if length > stretch:  # else the pieces are still at hand
+            found = _ending(text, pieces, a, min(length, b + longest - 1), longest)
+            scores = pieces.log[found]
+        for start in range(b - 1, a - 1, -1):
+            reach = sizes[: min(length - start, longest)]
+            backward[:, start] = _log_sum(backward[:, start + 1 + reach] + scores[:, start - a + reach, reach])
+        for size in range(1, longest + 1):
+            stop = min(b, length - size + 1)
+            if stop > a:
+                at = np.s_[:, size - 1 : stop - a + size - 1, size - 1]
+                share = np.exp(forward[:, a:stop] + scores[at] + backward[:, a + size : stop + size] - total[:, None])
+                used += np.bincount(found[at].ravel(), share.ravel(), len(used))
     return total, used
 
 
@@ -112,7 +135,7 @@ def _score_words(column: pa.Array, pieces: Pieces, fit: bool = False) -> tuple[n
         step = max(1, _CELLS // int((length + 2) * min(length + 1, pieces.longest)))
         for first in range(0, len(rows), step):
             part = rows[first : first + step]
-            text = np.frombuffer(b"".join(b" " + found[i] for i in part), np.uint8).reshape(len(part), -1).astype(np.uint64)
+            text = np.frombuffer(b"".join(b" " + found[i] for i in part), np.uint8).reshape(len(part), -1)
             scores[part], use = _lattice(text, pieces, fit)
             used += 0 if use is None else use
     return scores, used

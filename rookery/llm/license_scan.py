@@ -54,7 +54,7 @@ TEMPLATES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-#: What licences are called after "under" or "the terms of".
+#: What licences are called after "under" or "the terms of". A name that also means something else is no notice.
 NAMES = {
     "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache Software License, Version 2.0"],
     "bsd": ["BSD License"],
@@ -62,7 +62,9 @@ NAMES = {
     "bsd-3-clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
     "cc0-1.0": ["CC0 1.0", "Creative Commons CC0", "Creative Commons Zero"],
     "isc": ["ISC License"],
-    "mit": ["MIT License", "MIT"],
+    "epl-1.0": ["Eclipse Public License - v 1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "epl-2.0": ["Eclipse Public License - v 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
+    "mit": ["MIT License"],
     "mpl-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
     "mpl-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
 }
@@ -106,6 +108,8 @@ def notices() -> dict[str, list[str]]:
         out.setdefault(key, []).extend(f"{lead} {name}" for lead, name in product(["under", "under the", "under a", "terms of the"], called))
     for key, texts in passages.items():
         out.setdefault(key, []).extend(texts)
+    for key in {*names, "unlicense"} - {"bsd"}:
+        out[key].append(f"SPDX-License-Identifier: {key}")
     return {key: sorted({spelt for t in texts for spelt in (t, t.replace("License", "Licence"))}) for key, texts in out.items()}
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 import math
 import os
 import zlib
@@ -139,9 +140,10 @@ def test_licenses_are_found_however_they_are_wrapped(spark):
 def test_licenses_match_a_plain_search(spark, tables):
     texts = {r.doc_id: r.text for r in read(spark, tables, "documents").collect()}
     names = [n for n in license_scan.TEMPLATES if not n.endswith(("header", "grant"))]
-    expected = {(i, n) for i, t in texts.items() for n in names if license_scan.TEMPLATES[n] in (t or "")}
+    plain = {n: " ".join(re.findall(r"\w+", license_scan.TEMPLATES[n].lower())) for n in names}
+    expected = {(i, n) for i, t in texts.items() for n in names if f" {plain[n]} " in f" {' '.join(re.findall(r'[^\W_]+', (t or '').lower()))} "}
     found = {(r.doc_id, r.license) for r in queries.license_notices(spark, tables).collect()}
-    assert expected and expected <= found
+    assert expected and expected == found
 
 
 def test_usual_wordings_of_common_licenses(spark):
@@ -156,7 +158,14 @@ def test_usual_wordings_of_common_licenses(spark):
         "Text is available under CC BY 4.0": {"cc-by-4.0"},
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2.0"},
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": {"bsd-grant"},
+        "// SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "# SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+        "/* SPDX-License-Identifier: MIT */": {"mit"},
+        "made available under the terms of the Eclipse Public License 2.0": {"epl-2.0"},
         "All rights are reserved for members": set(),
+        "The lab was run under MIT supervision": set(),
+        "He studied under the MIT professor": set(),
+        "under the BSD daemon's picture": set(),
     }
     df = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in license_scan.find_licenses(df).collect()}
