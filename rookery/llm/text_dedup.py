@@ -30,9 +30,9 @@ from rookery.llm.words import mix64, odd_numbers, shingles, words
 from rookery.operators.graph import component_stars
 
 CHUNKS, WIDTH = 10, 5
-#: One bit of each signature value; at similarity 0.8 a tenth of them differ,
-#: and more than this many with a probability under 1e-6.
-SKETCH_BITS_APART = 17
+#: One bit of each signature value is kept in a sketch. Signatures with fewer than
+#: ``2 * CHUNKS`` differences have no more than this many differing bits.
+SKETCH_BITS_APART = 2 * CHUNKS - 1
 #: Rows of a bucket, and documents and shingles of a cluster, in one block.
 BUCKET_ROWS, CLUSTER_ROWS, CLUSTER_SHINGLES = 4096, 1000, 400_000
 
