@@ -29,9 +29,14 @@ _ALL_TAG_LINES = _TAG_LINES + "+"
 _RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
 
 
-def game_moves(pgn: Column) -> Column:
+def leading_tags(pgn: Column) -> Column:
+    """The tag lines that a game text begins with."""
+    return F.regexp_extract(pgn, _ALL_TAG_LINES, 0)
+
+
+def game_moves(pgn: Column, comment: str = r"\{[^}]*\}", in_its_place: str = " ") -> Column:
     """The moves of a game text as written, without tags, comments, move numbers and result."""
-    text = F.regexp_replace(F.regexp_replace(pgn, _ALL_TAG_LINES, ""), r"\{[^}]*\}", " ")
+    text = F.regexp_replace(F.regexp_replace(pgn, _ALL_TAG_LINES, ""), comment, in_its_place)
     tokens = F.transform(F.split(text, r"[ \t\r\n]+"), lambda t: F.regexp_replace(t, r"^[0-9]+\.+", ""))
     return F.filter(tokens, lambda t: ~t.isin("", *_RESULTS))
 
