@@ -1,8 +1,9 @@
 """Quality rules for texts: repetition within a text, boilerplate lines across texts.
 
-Lines are normalised and hashed, and for each host the distinct documents that
-hold a line are counted. Lines above a limit are boilerplate and are removed;
-documents of which too little is left are rejected.
+Lines are normalised (case, white space, and the numbers in lines of words) and
+hashed, and for each host the distinct documents that hold a line are counted.
+Lines above a limit are boilerplate and are removed; documents of which too little
+is left are rejected.
 
 Copies of one document are not distinct documents: texts with the same set of
 lines count once, so a text with a thousand copies keeps its lines, for
@@ -61,13 +62,16 @@ def base_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _line_key(host: Column, line: Column) -> Column:
-    return F.xxhash64(host, F.lower(F.trim(line)))
+    """Equal for lines that differ in case, white space or, where they hold a word,
+    in whole numbers; rows of figures alone stay apart."""
+    plain = F.trim(F.regexp_replace(F.lower(line), WORD_GAP + "+", " "))
+    return F.xxhash64(host, let(plain, lambda x: F.when(x.rlike(r"\p{L}{3}"), F.regexp_replace(x, r"\b[0-9]+\b", "0")).otherwise(x)))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Each document's lines: ``id, key, chars`` and the document's set of lines, ``lines_key``."""
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
-    filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
+    filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(F.col(id_col).alias("id"), F.transform(filled, lambda x: F.struct(_line_key(host, x).alias("key"), F.length(x).alias("chars"))).alias("lines"))
     rows = rows.select("id", F.xxhash64(F.array_sort(F.array_distinct("lines.key"))).alias("lines_key"), F.explode("lines").alias("line"))
     return rows.select("id", "line.key", "line.chars", "lines_key")

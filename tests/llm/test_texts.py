@@ -115,6 +115,14 @@ def test_common_lines_go_copies_stay(spark):
     assert line_rules.judge(df.limit(0)).count() == 0 == line_rules.clean(df.limit(0)).count()
 
 
+def test_lines_are_common_whatever_their_spacing_and_figures(spark):
+    own = lambda i: " ".join(f"word{chr(97 + i)}x{chr(97 + k)}" for k in range(12))  # made-up text, different for each i
+    figures = lambda i: f"{i} | {i * 7} | {i * 11}"
+    rows = [(i, f"{own(i)}\nPage {i} of 400 - read more\nAll  stories\tby mail{chr(13) if i % 2 else ''}\n{figures(i)}", "a") for i in range(26)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_rules.clean(df).collect()} == {i: f"{own(i)}\n{figures(i)}" for i in range(26)}
+
+
 @pytest.mark.parametrize("pages, shared", [(100, 10), (1000, 30)])
 def test_lines_that_come_in_blocks_are_common(spark, pages, shared):
     block = "\n".join(f"menu{k} entry{k}" for k in range(shared))
