@@ -138,11 +138,12 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.1, pair
     return model
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = FIT_ROWS) -> AdditiveModel:
-    """Fit on at most ``max_rows`` labelled texts, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = FIT_ROWS) -> AdditiveModel:
+    """Fit on at most ``max_rows`` labels of ``docs``, chosen by a hash of their id.
 
-    Rows with a null label are left out. The bound keeps the fit on one
-    machine; scoring has none.
+    Labels that are null or of no document are left out; repeated rows count again.
+    The bound keeps the fit on one machine; scoring has none. The labels are
+    chosen by ids alone and then broadcast, so texts are read but never shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +151,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             for row, x in text_features(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in x.T), batch.column(1).slice(row, len(x))], [*FEATURES, "label"])
 
-    chosen = labelled.where(F.col(label_col).isNotNull()).select(F.xxhash64(id_col).alias("h"), id_col).orderBy("h", id_col).limit(max_rows).select(id_col)
-    rows = labelled.where(F.col(label_col).isNotNull()).join(chosen, id_col, "left_semi")
-    rows = rows.select(F.col(text_col), F.col(label_col).cast("double"))
+    given = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("label"))
+    known = given.join(docs.select(id_col), id_col, "left_semi")
+    chosen = known.orderBy(F.xxhash64(id_col), id_col, "label").limit(max_rows)
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label")
     data = rows.mapInArrow(run, ", ".join(f"{c} double" for c in (*FEATURES, "label"))).toPandas().sort_values([*FEATURES, "label"])
     return fit(data[list(FEATURES)].to_numpy(), data.label.to_numpy())
 

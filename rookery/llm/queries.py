@@ -90,8 +90,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a third is held out from learning."""
     docs = read(spark, tables_dir, "documents")
-    labels = read(spark, tables_dir, "labels").where(~_in_fold("doc_id", 3, 1)).select("doc_id", "quality")
-    model = quality_model.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.train(docs, read(spark, tables_dir, "labels").where(~_in_fold("doc_id", 3, 1)))
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", _in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

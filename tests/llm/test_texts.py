@@ -196,9 +196,9 @@ def test_quality_model_finds_an_interaction_and_survives_odd_input(spark):
     model = quality_model.fit(x[:3000], y[:3000])
     assert (0, 1) in model.pairs and np.mean((model.predict(x[3000:]) >= 0.5) == y[3000:]) > 0.9
     rows = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "a " * 100_000, 1), (4, "b", None)], "doc_id long, text string, quality int")
-    constant = quality_model.train(rows)
+    constant = quality_model.train(rows, rows)
     assert {round(r.score, 3) for r in quality_model.score(rows, constant).collect()} == {0.8}
-    assert quality_model.score(rows.limit(0), quality_model.train(rows.limit(0))).count() == 0
+    assert quality_model.score(rows.limit(0), quality_model.train(rows.limit(0), rows)).count() == 0
 
 
 def _base_scores(texts):
