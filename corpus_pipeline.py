@@ -22,8 +22,7 @@ def rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model takes for bad ones."""
-    labels = read(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality_model.train(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.train(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
     good = quality_model.score(docs, model).where("score >= 0.5").select("doc_id")
     return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
 
