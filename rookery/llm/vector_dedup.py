@@ -1,11 +1,14 @@
 """Near-duplicate vectors by an exact metric range join.
 
 On unit vectors, a cosine of c or more is a distance of at most
-r = sqrt(2 - 2c). A few pivots divide the vectors into cells, each vector being
-at home with its nearest pivot. By the triangle inequality a vector y can only
-be within r of one at home with pivot p if d(y, p) <= d(y, home) + 2r, so y is
-copied to exactly those cells. Every cell then holds all partners of its
-home vectors and is joined by itself. Cells are cut into blocks of bounded
+r = sqrt(2 - 2c). Pivots divide the vectors of a label into cells, each vector
+being at home with its nearest pivot. The triangle inequality bounds how far
+beyond the border of its home cell a partner can lie: a vector y at home with
+pivot q can only be within r of one at home with pivot p if
+y.q - y.p <= r * d(p, q), so y is copied to exactly those cells. (With x the one
+at home with p, x.q <= x.p, and y.q - y.p exceeds x.q - x.p by (y - x).(q - p)
+at most.) Every cell then holds all partners of its home vectors and is joined
+by itself. A label gets more pivots the more vectors it has. Cells are cut into blocks of bounded
 size, so a dense cell is many tasks; a block returns link counts and a
 spanning set of links, never its pairs.
 """
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from rookery.llm.common import stored
 from rookery.operators.graph import component_stars
 
-PIVOTS = 8
+#: Least and greatest number of pivots of a label; between them, one for so many vectors.
+FEWEST_PIVOTS, MOST_PIVOTS, ROWS_A_PIVOT = 8, 256, 1536
 BLOCK_ROWS = 2048
 
 
@@ -33,15 +37,19 @@ def _units(vectors: pd.Series) -> np.ndarray:
 
 
 def _cells(pivots: np.ndarray, radius: float):
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            for length, part in rows.groupby(rows.vector.map(len)):
+            for (length, count), part in rows.groupby([rows.vector.map(len).rename("length"), "pivots"]):
+                part = part.drop(columns="pivots")
                 if length != pivots.shape[1]:  # pivots of another length say nothing: one cell
                     yield part.assign(home=-1, cells=[[-1]] * len(part))
                     continue
-                away = np.sqrt(np.maximum(0, 2 - 2 * _units(part.vector) @ pivots.T))
-                near = away <= away.min(1, keepdims=True) + 2 * radius + 1e-9
-                yield part.assign(home=away.argmin(1), cells=[np.flatnonzero(n).tolist() for n in near])
+                along = _units(part.vector) @ pivots[:count].T
+                home = along.argmax(1)
+                near = along.max(1, keepdims=True) - along <= radius * apart[home, :count] + 1e-9
+                yield part.assign(home=home, cells=[np.flatnonzero(n).tolist() for n in near])
 
     return run
 
@@ -102,13 +110,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     )
     distinct = stored(distinct, "distinct-vectors")
 
-    picked = distinct.orderBy("key_1").select("vector").limit(PIVOTS).toPandas().vector
+    picked = distinct.orderBy("key_1").select("vector").limit(MOST_PIVOTS).toPandas().vector
     picked = picked[picked.map(len) == (len(picked.iloc[0]) if len(picked) else 0)]
     pivots = _units(picked) if len(picked) else np.zeros((1, 0))
     radius = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
     kind = dict(own.dtypes)
     schema = f"id bigint, copies bigint, label {kind['label']}, vector {kind['vector']}, home int, cells array<int>"
-    placed = distinct.select("id", "copies", "label", "vector").mapInPandas(_cells(pivots, radius), schema)
+    wanted = F.ceil(F.count(F.lit(1)) / ROWS_A_PIVOT)
+    counts = distinct.groupBy("label").agg(F.greatest(F.lit(FEWEST_PIVOTS), F.least(F.lit(MOST_PIVOTS), wanted)).cast("int").alias("pivots"))
+    placed = distinct.join(stored(counts, "label-pivots"), "label").select("id", "copies", "label", "vector", "pivots").mapInPandas(_cells(pivots, radius), schema)
     placed = stored(placed.withColumn("length", F.size("vector")), "vector-cells")
 
     cell = ["label", "length", "cell"]

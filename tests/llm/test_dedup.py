@@ -83,6 +83,7 @@ def test_similar_vectors_match_all_pairs(spark, folder, request):
 
 def test_dense_cells_bad_vectors_and_other_lengths(spark, monkeypatch):
     monkeypatch.setattr("rookery.llm.vector_dedup.BLOCK_ROWS", 16)
+    monkeypatch.setattr("rookery.llm.vector_dedup.ROWS_A_PIVOT", 4)
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.float32(np.append(1, rng.normal(size=5) * 0.08))], 1) for i in range(150)]
     rows += [(200 + i, [1.0, 0.0], 1) for i in range(5)] + [(300, [2.0, 0.0], 1), (301, [2.0, 0.0], None), (302, None, 1), (303, [0.0, 0.0], 1)]
