@@ -37,7 +37,8 @@ def leading_tags(pgn: Column) -> Column:
 def game_moves(pgn: Column, comment: str = r"\{[^}]*\}", in_its_place: str = " ") -> Column:
     """The moves of a game text as written, without tags, comments, move numbers and result."""
     text = F.regexp_replace(F.regexp_replace(pgn, _ALL_TAG_LINES, ""), comment, in_its_place)
-    tokens = F.transform(F.split(text, r"[ \t\r\n]+"), lambda t: F.regexp_replace(t, r"^[0-9]+\.+", ""))
+    # Move numbers go from the whole text at once, which is faster than move by move.
+    tokens = F.split(F.regexp_replace(text, r"(?<![^ \t\r\n])[0-9]++\.++", ""), r"[ \t\r\n]+")
     return F.filter(tokens, lambda t: ~t.isin("", *_RESULTS))
 
 

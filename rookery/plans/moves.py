@@ -88,46 +88,65 @@ found AS (SELECT moves, max(ply) AS ply, arg_max(eco, ply) AS eco FROM tried JOI
 SELECT array_to_string(moves, ' ') AS moves, games, CAST(coalesce(ply, 0) AS INTEGER) AS ply, eco FROM unnamed LEFT JOIN found USING (moves)"""
 
 
-def _starts(games: DataFrame, after: int, upto: int) -> DataFrame:
-    """Games once for each start of their moves, longer than ``after`` and up to ``upto`` moves:
-    ``ply`` and ``start``, a digest, so that long lines are not shuffled."""
-    plies = F.sequence(F.lit(after + 1), F.least(F.size("moves"), F.lit(upto)))
-    longer = games.where(F.size("moves") > after).withColumn("ply", F.explode(plies))
-    return longer.withColumn("start", F.sha2(F.array_join(F.slice("moves", F.lit(1), F.col("ply")), " "), 256))
+def line_digest(text: Column) -> Column:
+    """128 bits that stand for a text, so that long lines are neither shuffled nor compared."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
+def _starts(lines: DataFrame, after: int, upto: int) -> DataFrame:
+    """Lines once for each start longer than ``after`` and up to ``upto`` moves: ``ply`` and ``start``, its digest."""
+    plies = F.sequence(F.lit(after + 1), F.least(F.col("length"), F.lit(upto)))
+    longer = lines.where(F.col("length") > after).withColumn("ply", F.explode(plies))
+    return longer.withColumn("start", line_digest(F.call_function("substring_index", F.col("line"), F.lit(" "), F.col("ply"))))
+
+
+def longest_shared(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``id, ply, start``: the longest start of each asked line with which a known line starts too.
+
+    Starts grow fourfold in length with each pass, and only lines whose start was met on the
+    other side go on, so the many moves after games part ways are never compared.
+    """
+    found, reached = [], 0
+    while True:
+        last = max(FIRST_PLIES, 4 * reached)
+        there = _starts(known, reached, last).select(F.col("start").alias("known")).distinct().checkpoint(eager=True)
+        met = balanced_join(_starts(asked, reached, last).select("id", "ply", "start"), there, "start", "known")
+        found.append(met.groupBy("id").agg(F.max(F.struct("ply", "start")).alias("best")).select("id", "best.*").checkpoint(eager=True))
+        on = found[-1].where(F.col("ply") == last)
+        if on.isEmpty():
+            break
+        asked = asked.join(on.select("id"), "id", "left_semi").checkpoint(eager=True)
+        shared = on.select(F.col("start").alias("shared")).distinct()
+        known = balanced_join(_starts(known, last - 1, last), shared, "start", "shared", "left_semi").select("id", "line", "length").checkpoint(eager=True)
+        reached = last
+    best = reduce(DataFrame.unionByName, found).groupBy("id").agg(F.max(F.struct("ply", "start")).alias("best"))
+    return best.select("id", "best.*").checkpoint(eager=True)
 
 
 def name_by_moves(matches: DataFrame) -> DataFrame:
     """The opening of each unnamed move sequence, by the named games that began alike.
 
     Of the named games that share its longest possible start, the most frequent
-    name is taken (ties: the smallest). Starts double in length with each pass, and
-    only games whose start was met on the other side go on, so the many moves after games
-    part ways are never compared.
+    name is taken (ties: the smallest). Starts are compared between distinct lines; names
+    are then counted for the longest shared starts alone.
     """
     checkpoint_root(matches.sparkSession)
     name = opening_name(url_tail("eco"))
     games = matches.select(game_moves(F.col("pgn")).alias("moves"), F.when(name != "", name).alias("eco"))
-    games = games.groupBy("moves", "eco").agg(F.count(F.lit(1)).alias("games")).checkpoint(eager=True)
-    games = games.where(F.size("moves") > 0)
-    unnamed = games.where("eco is null").select(F.sha2(F.array_join("moves", " "), 256).alias("id"), "moves", "games")
-    live, named = unnamed.select("id", "moves"), games.where("eco is not null")
-    found, reached = [], 0
-    while True:
-        last = max(FIRST_PLIES, 2 * reached)
-        counts = _starts(named, reached, last).groupBy("start", "eco").agg(F.sum("games").alias("n"))
-        names = counts.groupBy(F.col("start").alias("known")).agg(F.min_by("eco", F.struct(-F.col("n"), "eco")).alias("eco"))
-        met = balanced_join(_starts(live, reached, last).select("id", "ply", "start"), names.checkpoint(eager=True), "start", "known")
-        found.append(met.groupBy("id").agg(F.max(F.struct("ply", "eco", "start")).alias("best")).checkpoint(eager=True))
-        on = found[-1].where(F.col("best.ply") == last)
-        if on.isEmpty():
-            break
-        live = live.join(on.select("id"), "id", "left_semi").checkpoint(eager=True)
-        shared = on.select(F.col("best.start").alias("start")).distinct()
-        named = _starts(named, last - 1, last).join(shared, "start", "left_semi").select("moves", "eco", "games").checkpoint(eager=True)
-        reached = last
-    best = reduce(DataFrame.unionByName, found).groupBy("id").agg(F.max("best").alias("best"))
-    return unnamed.join(best, "id", "left").select(
-        F.array_join("moves", " ").alias("moves"), "games", F.coalesce("best.ply", F.lit(0)).alias("ply"), F.col("best.eco").alias("eco")
+    games = games.select(F.array_join("moves", " ").alias("line"), F.size("moves").alias("length"), "eco")
+    games = games.groupBy("line", "length", "eco").agg(F.count(F.lit(1)).alias("games"))
+    games = games.withColumn("id", line_digest(F.col("line"))).checkpoint(eager=True).where("length > 0")
+    unnamed, named = games.where("eco is null"), games.where("eco is not null")
+    lines = named.groupBy("id").agg(F.first("line").alias("line"), F.first("length").alias("length")).checkpoint(eager=True)
+    best = longest_shared(unnamed.select("id", "line", "length"), lines)
+    wanted = best.select(F.col("start").alias("wanted")).distinct().checkpoint(eager=True)
+    longest = best.select(F.coalesce(F.max("ply"), F.lit(0))).first()[0]
+    begun = balanced_join(_starts(lines, 0, longest).select("id", "start"), wanted, "start", "wanted", "left_semi")
+    counts = named.select("id", "eco", "games").join(begun, "id").groupBy("start", "eco").agg(F.sum("games").alias("n"))
+    names = counts.groupBy("start").agg(F.min(F.struct(-F.col("n"), "eco")).alias("top")).select("start", "top.eco")
+    named_best = best.join(names, "start").select("id", "ply", F.col("eco").alias("opening"))
+    return unnamed.join(named_best, "id", "left").select(
+        F.col("line").alias("moves"), "games", F.coalesce("ply", F.lit(0)).alias("ply"), F.col("opening").alias("eco")
     )
 
 

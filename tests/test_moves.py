@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.plans.moves import MISSING_OPENINGS_SQL, THINKING_TIME_SQL, missing_openings, move_clocks, name_by_moves, thinking_time, time_per_move
+from rookery.plans.moves import (
+    MISSING_OPENINGS_SQL, THINKING_TIME_SQL, line_digest, longest_shared, missing_openings, move_clocks, name_by_moves, thinking_time, time_per_move,
+)
 from tests.compare import assert_same_rows, duckdb_rows
 
 MATCHES = "eco string, pgn string"
@@ -47,3 +49,13 @@ def test_names_come_from_the_longest_shared_start(spark):
     found = {tuple(r) for r in name_by_moves(spark.createDataFrame(games, MATCHES)).collect()}
     assert found == {(line(20, "z"), 2, 20, "A-"), (line(40), 1, 40, "D-"), (line(1, "q"), 1, 1, "B-"), ("other", 1, 0, None)}
     assert name_by_moves(spark.createDataFrame([], MATCHES)).count() == 0
+
+
+def test_equal_lines_are_compared_once_whatever_their_names(spark):
+    rows = [("a", "e4 e5 Nf3", 3), ("b", "d4", 1), ("c", "c4 c5", 2)]
+    asked = spark.createDataFrame(rows, "id string, line string, length int")
+    known = spark.createDataFrame([("x", "e4 e5 Bc4", 3), ("y", "e4 c5", 2), ("z", "c4 c5 g3", 3)], asked.schema)
+    found = {r.id: (r.ply, r.start) for r in longest_shared(asked, known).collect()}
+    same = spark.createDataFrame([("e4 e5",), ("c4 c5",)], "line string").select("line", line_digest(F.col("line")).alias("d")).collect()
+    digest = {r.line: r.d for r in same}
+    assert found == {"a": (2, digest["e4 e5"]), "c": (2, digest["c4 c5"])}
