@@ -63,7 +63,8 @@ class _Links:
     opponents being spread over several tasks.
     """
 
-    def __init__(self, pairs: DataFrame, accounts: int, max_broadcast_rows: int):
+    def __init__(self, pairs: DataFrame, accounts: int, max_broadcast_rows: int, shuffle_only: bool = False):
+        self.shuffle_only = shuffle_only
         self.small = accounts <= max_broadcast_rows
         self.hot = None if self.small else _checkpoint(hot_keys(pairs, "opponent"))
 
@@ -71,7 +72,7 @@ class _Links:
         values = values.select(F.col("name").alias("_end"), *(F.col(c).alias(a) for a, c in columns.items()))
         if self.small:
             return pairs.join(F.broadcast(values), F.col(end) == F.col("_end")).drop("_end")
-        return salted_join(pairs, values, end, "_end", hot=self.hot).drop("_end")
+        return salted_join(pairs, values, end, "_end", hot=self.hot, shuffle_only=self.shuffle_only).drop("_end")
 
 
 def _newton_step(links: _Links, pull: DataFrame, state: DataFrame, enough: float) -> DataFrame:
@@ -140,9 +141,11 @@ NEW_RATING, NEW_DEVIATION = 1500.0, 350.0
 _Q = math.log(10) / 400
 #: Days whose ratings are looked up one by one before they are merged.
 DAYS_TOGETHER = 8
+#: Accounts whose ratings are broadcast, twice a day; more are shuffled, so that the driver holds no more with more accounts.
+BROADCAST_RATINGS = 10_000
 
 
-def rating_days(sides: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def rating_days(sides: DataFrame, max_broadcast_rows: int = BROADCAST_RATINGS) -> DataFrame:
     """Glicko ratings with one rating period per day: ``name, day, games, rating, deviation``.
 
     ``sides`` are scored sides with their ``day``. A day's games are summed per
@@ -159,7 +162,7 @@ def rating_days(sides: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS)
     pairs = spark.read.schema(schema).parquet(folder)
     days = [r.day for r in pairs.select("day").distinct().orderBy("day").collect()]  # one small row a day
     names = _checkpoint(pairs.select("name").distinct())
-    links = _Links(pairs, names.count(), max_broadcast_rows)
+    links = _Links(pairs, names.count(), max_broadcast_rows, shuffle_only=True)
     first = (F.lit("0001-01-01").cast("date").alias("day"), F.lit(0).cast("bigint").alias("games"), F.lit(NEW_RATING).alias("rating"), F.lit(NEW_DEVIATION).alias("deviation"))
     base, out = names.select("name", *first), work_dir(spark, "ratings")
     recent: list[DataFrame] = []
