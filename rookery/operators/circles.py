@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.operators.graph import _checkpoint, graph_nodes, undirected_pairs
-from rookery.operators.skew import hot_keys, salted_join
+from rookery.operators.graph import SALT_BUCKETS, _checkpoint, _partitioned_checkpoint, graph_nodes, undirected_pairs
+from rookery.operators.skew import balanced_join, hot_keys, join_presalted, salt_rows, salted_join
 
 #: Size of a distinct-count sketch, as a power of two: a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -28,6 +28,15 @@ def opponent_links(edges: DataFrame) -> DataFrame:
     return pairs.select(F.inline(ends))
 
 
+def numbered_links(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``opponent_links`` with the ids that ``names`` gives the accounts: ``id, opponent``."""
+    pairs = undirected_pairs(edges)
+    for end in ("lo", "hi"):
+        pairs = balanced_join(pairs, names.toDF("_name", f"{end}_id"), end, "_name").drop("_name", end)
+    ends = F.array(F.struct(F.col("lo_id").alias("id"), F.col("hi_id").alias("opponent")), F.struct(F.col("hi_id").alias("id"), F.col("lo_id").alias("opponent")))
+    return pairs.select(F.inline(ends))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``name, opponents, core`` of every account named in a game.
 
@@ -36,25 +45,28 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     of opponents, every account lowers its number to the greatest h for which h
     of its opponents have at least h; once none changes, these are the core
     numbers (Lü et al., 2016). Opponents are counted per number, so a busy
-    account never gathers its opponents in one place.
+    account never gathers its opponents in one place. Accounts are numbered once, and
+    the links stay in place from round to round, so that names are not shuffled again.
     """
-    links = _checkpoint(opponent_links(edges))
+    names = _checkpoint(graph_nodes(edges).select("name", F.monotonically_increasing_id().alias("id")))
+    links = _checkpoint(numbered_links(edges, names))
     hot = _checkpoint(hot_keys(links, "opponent"))
-    degree = _checkpoint(links.groupBy("name").agg(F.count(F.lit(1)).alias("opponents")))
-    core = degree.select("name", F.col("opponents").alias("core"))
-    busier_first = Window.partitionBy("name").orderBy(F.desc("value"))
+    degree = _checkpoint(links.groupBy("id").agg(F.count(F.lit(1)).alias("opponents")))
+    links = _partitioned_checkpoint(salt_rows(links, "opponent", hot, SALT_BUCKETS, ["id"]), "opponent", "_salt")
+    core = degree.select("id", F.col("opponents").alias("core"))
+    busier_first = Window.partitionBy("id").orderBy(F.desc("value"))
     while True:
-        met = salted_join(links, core.select(F.col("name").alias("other"), F.col("core").alias("value")), "opponent", "other", hot=hot)
-        counts = met.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
-        reached = counts.select("name", F.least("value", F.sum("n").over(busier_first)).alias("h"))
-        lower = reached.groupBy("name").agg(F.max("h").alias("h"))
-        step = _checkpoint(core.join(lower, "name").select("name", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed")))
+        met = join_presalted(links, core.select(F.col("id").alias("other"), F.col("core").alias("value")), "opponent", "other", hot, SALT_BUCKETS)
+        counts = met.groupBy("id", "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select("id", F.least("value", F.sum("n").over(busier_first)).alias("h"))
+        lower = reached.groupBy("id").agg(F.max("h").alias("h"))
+        step = _checkpoint(core.join(lower, "id").select("id", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed")))
         core = step.drop("changed")
         if step.where("changed").isEmpty():
             break
-    known = degree.join(core, "name")
+    known = degree.join(core, "id")
     zero = F.lit(0).cast("bigint")
-    return graph_nodes(edges).join(known, "name", "left").select("name", F.coalesce("opponents", zero).alias("opponents"), F.coalesce("core", zero).alias("core"))
+    return names.join(known, "id", "left").select("name", F.coalesce("opponents", zero).alias("opponents"), F.coalesce("core", zero).alias("core"))
 
 
 def reach(edges: DataFrame, furthest: int = 4, sketch_bits: int = SKETCH_BITS) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from rookery.operators.circles import core_numbers, reach
+from rookery.operators.circles import core_numbers, numbered_links, reach
 from rookery.plans import explore
 from rookery.sources.tables import TableSource
 
@@ -65,3 +65,11 @@ def test_a_clique_with_a_tail_and_no_games(spark):
     assert {r.name: r.core for r in core_numbers(edges).collect()} == dict.fromkeys("abcde", 4) | {"f": 1, "g": 1, "h": 0}
     assert {r.name: r.accounts for r in reach(edges, 2).where("within = 2").collect()} == dict.fromkeys("abcd", 5.0) | {"e": 6.0, "f": 6.0, "g": 2.0, "h": 0.0}
     assert core_numbers(edges.limit(0)).count() == reach(edges.limit(0)).count() == 0
+
+
+def test_links_hold_numbers_in_place_of_names(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"), (None, "a")], "src string, dst string")
+    names = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "name string, id long")
+    links = numbered_links(edges, names)
+    assert {t for _, t in links.dtypes} == {"bigint"}
+    assert sorted(tuple(r) for r in links.collect()) == [(1, 2), (2, 1), (2, 3), (3, 2)]
