@@ -14,22 +14,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.operators.graph import SALT_BUCKETS, _checkpoint, _partitioned_checkpoint, graph_nodes, undirected_pairs
+from rookery.operators.graph import SALT_BUCKETS, _checkpoint, _partitioned_checkpoint, component_stars, graph_nodes, undirected_pairs
 from rookery.operators.skew import balanced_join, hot_keys, join_presalted, salt_rows, salted_join
+from rookery.sources.workspace import work_dir
 
 #: Size of a distinct-count sketch, as a power of two: a standard error of 1.6%.
 SKETCH_BITS = 12
-
-
-def opponent_links(edges: DataFrame) -> DataFrame:
-    """Both directions of every pair of accounts that have played: ``name, opponent``."""
-    pairs = undirected_pairs(edges)
-    ends = F.array(F.struct(F.col("lo").alias("name"), F.col("hi").alias("opponent")), F.struct(F.col("hi").alias("name"), F.col("lo").alias("opponent")))
-    return pairs.select(F.inline(ends))
+#: Share of a connected group from which an account counts as reaching about all of it.
+NEARLY_ALL = 0.95
+#: Groups up to this size are counted exactly, as their sketches still list every account.
+FEW_ACCOUNTS = 300
 
 
 def numbered_links(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """``opponent_links`` with the ids that ``names`` gives the accounts: ``id, opponent``."""
+    """Both directions of every pair of accounts that have played, by the ids that ``names`` gives: ``id, opponent``."""
     pairs = undirected_pairs(edges)
     for end in ("lo", "hi"):
         pairs = balanced_join(pairs, names.toDF("_name", f"{end}_id"), end, "_name").drop("_name", end)
@@ -69,6 +67,18 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return names.join(known, "id", "left").select("name", F.coalesce("opponents", zero).alias("opponents"), F.coalesce("core", zero).alias("core"))
 
 
+def whole_circles(links: DataFrame, known: DataFrame) -> DataFrame:
+    """The connected group of every account: ``id, size, whole``.
+
+    ``known`` holds a sketch ``seen`` of each account alone. ``size`` counts the
+    group's accounts, ``whole`` is what their merged sketches estimate.
+    """
+    stars = component_stars(links.where("id < opponent").toDF("lo", "hi"))
+    placed = _checkpoint(known.join(stars.withColumnRenamed("hi", "id"), "id", "left").select("id", "seen", F.coalesce("lo", "id").alias("circle")))
+    circles = placed.groupBy("circle").agg(F.count(F.lit(1)).alias("size"), F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("whole"))
+    return _checkpoint(balanced_join(placed.drop("seen"), circles.withColumnRenamed("circle", "_circle"), "circle", "_circle").select("id", "size", "whole"))
+
+
 def reach(edges: DataFrame, furthest: int = 4, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """``name, within, accounts``: about how many other accounts are at most so many games apart.
 
@@ -76,15 +86,41 @@ def reach(edges: DataFrame, furthest: int = 4, sketch_bits: int = SKETCH_BITS) -
     starting with itself, and takes over those of its opponents once per game of
     distance. Small counts are exact; the standard error of large ones is
     1.04 / sqrt(2 ** sketch_bits).
+
+    An account reaches at least what each opponent reached one game earlier, and at
+    most its connected group. Once these bounds all but meet, their middle is the
+    answer and no more sketches are sent to the account. Its opponents follow a game
+    later, so that they do not need its sketch either.
     """
-    names = _checkpoint(graph_nodes(edges))
-    links = _checkpoint(opponent_links(edges))
+    names = _checkpoint(graph_nodes(edges).select("name", F.monotonically_increasing_id().alias("id")))
+    links = _checkpoint(numbered_links(edges, names))
     hot = _checkpoint(hot_keys(links, "opponent"))
-    known = _checkpoint(names.groupBy("name").agg(F.hll_sketch_agg("name", F.lit(sketch_bits)).alias("seen")))
+    known = _checkpoint(names.groupBy("id").agg(F.hll_sketch_agg("name", F.lit(sketch_bits)).alias("seen")))
+    state = whole_circles(links, known).withColumn("reached", F.lit(1).cast("bigint"))
+    enough = F.when(F.col("size") > FEW_ACCOUNTS, NEARLY_ALL * F.col("whole")).otherwise(F.col("whole"))
     found = []
     for within in range(1, furthest + 1):
-        met = salted_join(links, known.toDF("other", "seen"), "opponent", "other", hot=hot).select("name", "seen")
-        known = _checkpoint(met.unionByName(known).groupBy("name").agg(F.hll_union_agg("seen").alias("seen")))
-        accounts = (F.hll_sketch_estimate("seen") - 1).cast("double")
-        found.append(known.select("name", F.lit(within).alias("within"), accounts.alias("accounts")))
-    return reduce(DataFrame.unionByName, found)
+        met = salted_join(links, state.select(F.col("id").alias("other"), F.col("reached").alias("least")), "opponent", "other", hot=hot)
+        least = met.groupBy("id").agg(F.max("least").alias("least"))
+        state = state.join(least, "id", "left").withColumn("reached", F.greatest("reached", "least")).drop("least")
+        state = _checkpoint(state.withColumn("settled", F.col("reached") >= enough))
+        unsettled = _checkpoint(state.where("not settled").select(F.col("id").alias("_id")))
+        wanted = balanced_join(links, unsettled, "id", "_id", "left_semi")
+        met = salted_join(wanted, known.toDF("other", "seen"), "opponent", "other", hot=hot).select("id", "seen")
+        merged = met.unionByName(known.join(unsettled, F.col("id") == F.col("_id"), "left_semi")).groupBy("id").agg(F.hll_union_agg("seen").alias("seen"))
+        if within < furthest:
+            known = merged = _stored(merged)
+        counted = merged.select("id", F.hll_sketch_estimate("seen").alias("counted"))
+        middle = (F.least(F.col("reached") / F.col("whole"), F.lit(1.0)) + 1) / 2 * F.col("size")
+        accounts = F.when(F.col("settled"), middle).otherwise(F.col("counted")) - 1
+        state = _checkpoint(state.join(counted, "id", "left").select("id", "size", "whole", F.coalesce("counted", "reached").alias("reached"), accounts.alias("accounts")))
+        found.append(state.select("id", F.lit(within).alias("within"), "accounts"))
+        state = state.drop("accounts")
+    return names.join(reduce(DataFrame.unionByName, found), "id").select("name", "within", "accounts")
+
+
+def _stored(sketches: DataFrame) -> DataFrame:
+    """Sketches written once, compressed, to the shared folder and read from there."""
+    folder = work_dir(sketches.sparkSession, "sketches")
+    sketches.write.parquet(folder)
+    return sketches.sparkSession.read.schema(sketches.schema).parquet(folder)

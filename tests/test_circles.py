@@ -73,3 +73,10 @@ def test_links_hold_numbers_in_place_of_names(spark):
     links = numbered_links(edges, names)
     assert {t for _, t in links.dtypes} == {"bigint"}
     assert sorted(tuple(r) for r in links.collect()) == [(1, 2), (2, 1), (2, 3), (3, 2)]
+
+
+def test_accounts_near_their_whole_group_need_no_sketches(spark):
+    # made-up accounts that have all played one busy account, whose sketch holds the whole group
+    edges = spark.range(3000).selectExpr("concat('guest', id) src", "'host' dst")
+    found = reach(edges, 3).where("within > 1").select("within", "accounts").distinct()
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 3000.0), (3, 3000.0)]
