@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from rookery.functions.columns import DRAW_WORDS
 from rookery.operators.edges import is_win
-from rookery.operators.graph import _checkpoint
-from rookery.operators.skew import MAX_BROADCAST_ROWS, hot_keys, salted_join
+from rookery.operators.graph import SALT_BUCKETS, _checkpoint, _partitioned_checkpoint
+from rookery.operators.skew import MAX_BROADCAST_ROWS, balanced_join, hot_keys, join_presalted, salt_rows, salted_join
 from rookery.sources.workspace import work_dir
 
 #: Fitting stops when every strength is proven to be this close to its exact value.
@@ -75,7 +75,45 @@ class _Links:
         return salted_join(pairs, values, end, "_end", hot=self.hot, shuffle_only=self.shuffle_only).drop("_end")
 
 
-def _newton_step(links: _Links, pull: DataFrame, state: DataFrame, enough: float) -> DataFrame:
+class _PlacedPairs:
+    """Pairs of numbered accounts (``id, opponent``) that stay in place while values come to them.
+
+    Up to ``max_broadcast_rows`` accounts the pairs lie with their own account and the
+    values of opponents are broadcast, so that sums per account need no shuffle. Beyond
+    that the pairs lie with the opponent, one with very many being spread over
+    several tasks, and only values and partial sums are shuffled.
+    """
+
+    def __init__(self, pairs: DataFrame, accounts: int, max_broadcast_rows: int):
+        self.small = accounts <= max_broadcast_rows
+        self.keys = ["id"] if self.small else ["opponent", "_salt"]
+        self.columns = ["id", "opponent"] if self.small else ["id", "opponent", "_salt"]
+        self.hot = None if self.small else _checkpoint(hot_keys(pairs, "opponent"))
+        self.pairs = self.place(pairs if self.small else salt_rows(pairs, "opponent", self.hot, SALT_BUCKETS, ["id"]))
+
+    def place(self, pairs: DataFrame) -> DataFrame:
+        return _partitioned_checkpoint(pairs, *self.keys)
+
+    def with_opponents(self, pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with the opponent's ``column`` as ``theirs``."""
+        values = values.select(F.col("id").alias("_end"), F.col(column).alias("theirs"))
+        if self.small:
+            return pairs.join(F.broadcast(values), F.col("opponent") == F.col("_end")).drop("_end")
+        salt = F.col("_salt").alias("_kept")
+        return join_presalted(pairs.select("*", salt), values, "opponent", "_end", self.hot, SALT_BUCKETS).withColumnRenamed("_kept", "_salt").drop("_end")
+
+    def with_both(self, values: DataFrame, column: str) -> DataFrame:
+        """All pairs with both accounts' ``column``, as ``ours`` and ``theirs``."""
+        own = values.select(F.col("id").alias("_own"), F.col(column).alias("ours"))
+        met = self.with_opponents(self.pairs, values, column)
+        if self.small:
+            return met.join(F.broadcast(own), F.col("id") == F.col("_own")).drop("_own")
+        # Pairs are symmetric: who is a frequent opponent also has many pairs of its own.
+        salted = salted_join(met.withColumnRenamed("_salt", "_place"), own, "id", "_own", hot=self.hot)
+        return salted.withColumnRenamed("_place", "_salt").drop("_own")
+
+
+def _newton_step(links: _PlacedPairs, pull: DataFrame, state: DataFrame, enough: float) -> DataFrame:
     """Solve for the change ``x`` of every account's logarithm by conjugate gradients.
 
     ``state`` holds each account's ``miss`` (points not yet explained), ``stiff``
@@ -85,8 +123,8 @@ def _newton_step(links: _Links, pull: DataFrame, state: DataFrame, enough: float
     """
     state = state.select("*", F.lit(0.0).alias("x"), F.col("miss").alias("r"), (F.col("miss") / F.col("stiff")).alias("d"))
     while True:
-        spread = links.take(pull, state, "opponent", d="d").groupBy(F.col("name").alias("_name")).agg(F.sum(F.col("pull") * F.col("d")).alias("_from"))
-        state = state.join(spread, F.col("name") == F.col("_name"), "left").drop("_name")
+        spread = links.with_opponents(pull, state, "d").groupBy(F.col("id").alias("_id")).agg(F.sum(F.col("pull") * F.col("theirs")).alias("_from"))
+        state = state.join(spread, F.col("id") == F.col("_id"), "left").drop("_id")
         state = _checkpoint(state.withColumn("q", F.col("stiff") * F.col("d") - F.coalesce("_from", F.lit(0.0))).drop("_from"))
         r, q, d, h = (F.col(c) for c in ("r", "q", "d", "stiff"))
         rr, rq, qq, dq = state.select(F.sum(r * r / h), F.sum(r * q / h), F.sum(q * q / h), F.sum(d * q)).first()
@@ -104,34 +142,40 @@ def _newton_step(links: _Links, pull: DataFrame, state: DataFrame, enough: float
 def fit_strengths(sides: DataFrame, relative_error: float = RELATIVE_ERROR, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``name, games, points, strength`` of every account, from ``scored_sides``.
 
-    Games are summed per pair of accounts once. Newton's method then works on
+    Games are summed per pair of accounts once, and accounts are numbered, so that no
+    round compares names or moves the pairs. Newton's method then works on
     the logarithms of the strengths. A strength's error is at most the greatest
     unexplained number of points over the pull of the fixed opponent, over all
     accounts, which is what ends the search: the result does not depend on a
     number of rounds.
     """
     pairs = _checkpoint(sides.groupBy("name", "opponent").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("points")))
-    accounts = pairs.groupBy("name").agg(F.sum("n").alias("games"), F.sum("points").alias("points"))
-    accounts = _checkpoint(accounts.withColumn("log", F.lit(0.0)))
-    links = _Links(pairs, accounts.count(), max_broadcast_rows)
+    names = pairs.groupBy("name").agg(F.sum("n").alias("games"), F.sum("points").alias("points"))
+    names = _checkpoint(names.withColumn("id", F.monotonically_increasing_id()))
+    for end, number in (("name", "id"), ("opponent", "opponent_id")):
+        numbers = names.select(F.col("name").alias("_name"), F.col("id").alias(number))
+        pairs = balanced_join(pairs, numbers, end, "_name", max_broadcast_rows=max_broadcast_rows).drop("_name", end)
+    pairs = _checkpoint(pairs.select("id", F.col("opponent_id").alias("opponent"), "n"))
+    links = _PlacedPairs(pairs, names.count(), max_broadcast_rows)
+    accounts = names.select("id", "points", F.lit(0.0).alias("log"))
     while True:
-        both = links.take(links.take(pairs, accounts, "opponent", theirs="log"), accounts, "name", ours="log")
         chance = _chance(F.col("ours") - F.col("theirs"))
-        pull = _checkpoint(both.select("name", "opponent", (F.col("n") * chance).alias("expected"), (F.col("n") * chance * (1 - chance)).alias("pull")))
-        sums = pull.groupBy("name").agg(F.sum("expected").alias("expected"), F.sum("pull").alias("stiff"))
+        expected, pull = (F.col("n") * chance).alias("expected"), (F.col("n") * chance * (1 - chance)).alias("pull")
+        pull = links.place(links.with_both(accounts, "log").select(*links.columns, expected, pull))
+        sums = pull.groupBy("id").agg(F.sum("expected").alias("expected"), F.sum("pull").alias("stiff"))
         alone = _chance(F.col("log"))
         own = 2 * alone * (1 - alone)
-        state = accounts.join(sums, "name").select(
-            "name", "games", "points", "log", own.alias("own"), (F.col("stiff") + own).alias("stiff"),
+        state = accounts.join(sums, "id").select(
+            "id", "points", "log", own.alias("own"), (F.col("stiff") + own).alias("stiff"),
             (F.col("points") + 1 - F.col("expected") - 2 * alone).alias("miss"),
         )
         state = _checkpoint(state)
         error = state.select(F.max(F.abs("miss") / F.col("own"))).first()[0]
         if error is None or error <= relative_error:
-            return accounts.select("name", "games", "points", F.exp("log").alias("strength"))
+            return names.join(accounts.select("id", "log"), "id").select("name", "games", "points", F.exp("log").alias("strength"))
         solved = _newton_step(links, pull.drop("expected"), state, max(relative_error / 4, error / 10))
         step = F.greatest(F.lit(-LONGEST_STEP), F.least(F.lit(LONGEST_STEP), F.col("x")))
-        accounts = _checkpoint(solved.select("name", "games", "points", (F.col("log") + step).alias("log")))
+        accounts = _checkpoint(solved.select("id", "points", (F.col("log") + step).alias("log")))
 
 
 # --- Ratings that change from day to day -----------------------------------------------

@@ -77,6 +77,19 @@ def test_strengths_of_a_chain_and_of_no_games(spark):
     assert strength.fit_strengths(strength.scored_sides(games.limit(0))).count() == 0
 
 
+def test_pairs_of_accounts_are_summed_where_they_lie(spark):
+    pairs = spark.createDataFrame([(1, 2, 3), (2, 1, 3), (2, 3, 1), (3, 2, 1)], "id long, opponent long, n long")
+    values = spark.createDataFrame([(1, 1.0), (2, 10.0), (3, 100.0)], "id long, log double")
+    for most in (10, 0):
+        links = strength._PlacedPairs(pairs, 3, most)
+        sums = links.with_opponents(links.pairs, values, "log").groupBy("id").agg({"theirs": "sum"})
+        assert sorted(tuple(r) for r in sums.collect()) == [(1, 10.0), (2, 101.0), (3, 10.0)]
+        assert sorted(tuple(r) for r in links.with_both(values, "log").select("id", "ours", "theirs").collect()) == [
+            (1, 1.0, 10.0), (2, 10.0, 1.0), (2, 10.0, 100.0), (3, 100.0, 10.0)]
+        if most:
+            assert "Exchange hashpartitioning" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 def _games(spark, path):
     return list({r.game_id: r for r in TableSource(spark, path).table("blitz_games").collect()}.values())
 
