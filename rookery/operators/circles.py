@@ -23,7 +23,7 @@ SKETCH_BITS = 12
 #: Share of a connected group from which an account counts as reaching about all of it.
 NEARLY_ALL = 0.95
 #: Groups up to this size are counted exactly, as their sketches still list every account.
-FEW_ACCOUNTS = 300
+FEW_ACCOUNTS = 384
 
 
 def numbered_links(edges: DataFrame, names: DataFrame) -> DataFrame:
