@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rookery.operators.skew import (
     HOT_KEY as _HOT,
     MAX_BROADCAST_ROWS,
+    balanced_join,
     counted_broadcast,
     hot_keys,
     join_presalted,
@@ -26,7 +27,7 @@ from rookery.operators.skew import (
 )
 
 SALT_BUCKETS = 32
-from rookery.sources.workspace import checkpoint_root
+from rookery.sources.workspace import checkpoint_root, work_dir
 
 
 @dataclass(frozen=True)
@@ -155,37 +156,6 @@ def _partitioned_checkpoint(df: DataFrame, *keys: str) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
-class RoundState:
-    """State of an iterative job whose round uses the previous round once:
-    each round cached, every ``every``-th round checkpointed to the shared
-    folder.
-
-    The plan of a round then reaches back at most ``every`` rounds, so a lost
-    executor costs at most that many rounds and planning time stays flat.
-    Jobs whose round reads the previous state several times (components,
-    breadth-first search) checkpoint every round instead, since their plans
-    would otherwise grow geometrically.
-    """
-
-    def __init__(self, every: int = 4):
-        self.every = every
-        self.rounds = 0
-        self._cached: list[DataFrame] = []
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.rounds += 1
-        if self.rounds % self.every == 0:
-            return _checkpoint(df)
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(cached)
-        return cached
-
-    def release(self) -> None:
-        for df in self._cached:
-            df.unpersist()
-        self._cached = []
-
-
 def page_rank(
     g: Graph,
     reset: float = 0.15,
@@ -207,50 +177,49 @@ def page_rank(
     checkpointed partitioned by source. Each round counts the active vertices:
     up to ``max_broadcast_rows`` they are broadcast to the weights, beyond that
     they are shuffled to the weights' partitioning (hot sources salted).
+    Vertices are numbered, and each round's deltas are written once to a folder of
+    their own, so that a round reads no earlier one and the ranks are one scan of all.
     """
     if not tol > 0:
         raise ValueError("tol must be positive")
+    spark = g.edges.sparkSession
     ids = g.vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    ids = _checkpoint(ids)
+    ids = _checkpoint(ids.withColumn("node", F.monotonically_increasing_id()))
     # One row per pair first, so that no account's games meet in one task.
     pairs = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    pairs = _checkpoint(pairs.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    for end in ("src", "dst"):
+        pairs = balanced_join(pairs, ids.toDF("_id", f"{end}_node"), end, "_id", max_broadcast_rows=max_broadcast_rows).drop("_id", end)
+    pairs = _checkpoint(pairs.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "n"))
     outdeg = _checkpoint(pairs.groupBy("src").agg(F.sum("n").alias("out_n")))
     weights = pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("out_n")).alias("weight"))
     weights = _checkpoint(weights)
     hot = _checkpoint(hot_keys(weights, "src", min_share))
     salted = _partitioned_checkpoint(salt_rows(weights, "src", hot, SALT_BUCKETS, ["dst"]), "src", "_salt")
 
-    state = RoundState()
-    delta = ids.select("id", F.lit(reset).alias("delta"))
-    parts = [delta]
-    active = delta.where(F.col("delta") > tol)
-    n_active = active.count()
-    while n_active > 0:
-        senders = active.withColumnRenamed("id", "a_id")
+    folder, paths = work_dir(spark, "rank-rounds"), []
+    delta = ids.select("node", F.lit(reset).alias("delta"))
+    schema = delta.schema
+    while True:
+        paths.append(f"{folder}/{len(paths)}")
+        delta.write.parquet(paths[-1])
+        active = spark.read.schema(schema).parquet(paths[-1]).where(F.col("delta") > tol)
+        n_active = active.count()
+        if not n_active:
+            break
+        senders = active.withColumnRenamed("node", "a_id")
         if n_active <= max_broadcast_rows:
             # few senders: broadcast them and read the weights in place
             joined = salted.join(F.broadcast(senders), salted["src"] == senders["a_id"]).drop("_salt")
         else:
             joined = join_presalted(salted, senders, "src", "a_id", hot, SALT_BUCKETS)
-        sent = joined.select(F.col("dst").alias("id"), (F.col("delta") * F.col("weight")).alias("m"))
-        delta = state.keep(sent.groupBy("id").agg(((1 - reset) * F.sum("m")).alias("delta")))
-        parts.append(delta)
-        active = delta.where(F.col("delta") > tol)
-        n_active = active.count()
+        sent = joined.select(F.col("dst").alias("node"), (F.col("delta") * F.col("weight")).alias("m"))
+        delta = sent.groupBy("node").agg(((1 - reset) * F.sum("m")).alias("delta"))
 
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    # one task per shuffle partition rather than one per round and partition
-    width = int(g.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stacked = stacked.coalesce(width)
-    rank = _checkpoint(stacked.groupBy("id").agg(F.sum("delta").alias("rank")))
-    state.release()
+    rounds = spark.read.schema(schema).parquet(*paths)
+    rank = _checkpoint(rounds.groupBy("node").agg(F.sum("delta").alias("rank")))
     n_vertices = ids.select(F.count(F.lit(1))).scalar()
     total = rank.select(F.sum("rank")).scalar()
-    return rank.select("id", (F.col("rank") * n_vertices / total).alias("pagerank"))
+    return ids.join(rank, "node").select("id", (F.col("rank") * n_vertices / total).alias("pagerank"))
 
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:

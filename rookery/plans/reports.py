@@ -73,8 +73,8 @@ def run_reports(
             if folders is not None and folder not in folders:
                 continue
             df = build().persist()
+            rows.append((folder, content, df.count()))  # first, in parallel: a single file is written by one task
             write_result(df, f"{output_dir}/{folder}", mode=mode, single_file=single)
-            rows.append((folder, content, df.count()))
             df.unpersist()
     finally:
         edges.unpersist()

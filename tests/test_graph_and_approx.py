@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery import schemas
+from rookery.operators import graph
 from rookery.operators.graph import connected_components, hop_distance
 from rookery.operators.skew import salted_join
 from rookery.plans import analyses, approx
@@ -188,3 +189,14 @@ def test_components_same_with_and_without_broadcast(spark, tables, monkeypatch):
     monkeypatch.setattr(skew.balanced_join, "__defaults__", ("inner", 0, 0.01))
     salted = connected_components(edges).collect()
     assert_same_rows(salted, broadcast)
+
+
+def test_rank_rounds_compare_numbers_in_place_of_names(spark, monkeypatch):
+    placed = []
+    keep = graph._partitioned_checkpoint
+    monkeypatch.setattr(graph, "_partitioned_checkpoint", lambda df, *keys: placed.append(dict(df.dtypes)) or keep(df, *keys))
+    vertices = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "unknown"), (None, "a")], "src string, dst string")
+    ranks = {r.id: r.pagerank for r in graph.page_rank(graph.Graph(vertices, edges)).collect()}
+    assert ranks == {"a": pytest.approx(1.0), "b": pytest.approx(1.0)}
+    assert placed[0]["src"] == placed[0]["dst"] == "bigint"
